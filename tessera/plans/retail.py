@@ -221,3 +221,48 @@ FROM (SELECT DISTINCT user_id FROM purchases)
 UNION ALL
 SELECT 'item', item_id, row_number() OVER (ORDER BY item_id) - 1 FROM (SELECT DISTINCT item_id FROM purchases)
 """
+
+
+_VECTORS_SQL = f"""
+WITH kept AS ({TOP_ITEMS_SQL}),
+tr AS (SELECT * FROM purchases WHERE week_no < (SELECT max(week_no) FROM purchases) - 3),
+v AS (SELECT tr.user_id, CASE WHEN k.item_id IS NULL THEN 999999 ELSE tr.item_id END AS item_id,
+             CAST(tr.week_no AS DOUBLE) ^ 4 AS w
+      FROM tr LEFT JOIN kept k ON k.item_id = tr.item_id)
+SELECT user_id, item_id, sum(w) AS weight FROM v GROUP BY user_id, item_id
+"""
+
+COSINE_NEIGHBORS_SQL = f"""
+WITH v AS ({_VECTORS_SQL}),
+nrm AS (SELECT user_id, sqrt(sum(weight * weight)) AS n FROM v GROUP BY user_id),
+dot AS (SELECT a.user_id AS u, b.user_id AS w, sum(a.weight * b.weight) AS d
+        FROM v a JOIN v b ON a.item_id = b.item_id GROUP BY 1, 2),
+pairs AS (
+  SELECT x.user_id AS u, y.user_id AS w,
+         CASE WHEN x.user_id = y.user_id THEN 0.0
+              WHEN dot.d IS NULL THEN 1.0 ELSE 1.0 - dot.d / (x.n * y.n) END AS distance
+  FROM nrm x CROSS JOIN nrm y LEFT JOIN dot ON dot.u = x.user_id AND dot.w = y.user_id),
+ranked AS (
+  SELECT 'farthest' AS mode, u, w, distance,
+         row_number() OVER (PARTITION BY u ORDER BY distance DESC, w) AS rank FROM pairs
+  UNION ALL
+  SELECT 'nearest', u, w, distance, row_number() OVER (PARTITION BY u ORDER BY distance, w) FROM pairs)
+SELECT mode, u AS user_id, CAST(rank AS INTEGER) AS rank, w AS neighbor_id, distance,
+       (sum(distance) OVER (PARTITION BY mode, u) - 1) / 8 AS spread
+FROM ranked WHERE rank <= 9
+"""
+
+RECOMMEND_TOP5_SQL = f"""
+WITH v AS ({_VECTORS_SQL}),
+nb AS ({COSINE_NEIGHBORS_SQL}),
+sp AS (SELECT user_id, CASE WHEN max(spread) > 0 THEN max(spread) ELSE 1.0 END AS s
+       FROM nb WHERE mode = 'farthest' GROUP BY user_id),
+mw AS (SELECT item_id, sum(weight) / (SELECT count(DISTINCT user_id) FROM v) AS mean_weight
+       FROM v WHERE item_id <> 999999 GROUP BY item_id),
+scored AS (
+  SELECT sp.user_id, mw.item_id, coalesce(v.weight, 0) + mw.mean_weight / (5.5 * sp.s) AS score
+  FROM sp CROSS JOIN mw LEFT JOIN v ON v.user_id = sp.user_id AND v.item_id = mw.item_id)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM scored)
+WHERE rank <= 5
+"""

@@ -37,7 +37,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return 0.0 if abs(v) < 1e-9 else float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, str) and v[:1] in "[{":
@@ -54,7 +54,7 @@ def _norm(v):
 
 def _norm_json(x):
     if isinstance(x, float):
-        return round(x, 6)
+        return float(f"{x:.9g}")
     if isinstance(x, list):
         return [_norm_json(i) for i in x]
     if isinstance(x, dict):
