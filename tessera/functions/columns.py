@@ -69,3 +69,10 @@ def arithmetic_mean(*cols: str | Column) -> Column:
     for c in cols:
         total = col_of(c) if total is None else total + col_of(c)
     return total / F.lit(float(len(cols)))
+
+
+def cross_category(a: str | Column, b: str | Column) -> Column:
+    """``a`` concatenated with ``b``; a missing ``a`` stays missing, a missing ``b`` is written
+    as the text ``nan`` (the convention of the original feature tables)."""
+    return F.when(col_of(a).isNull(), F.lit(None).cast("string")).otherwise(
+        F.concat(col_of(a), F.coalesce(col_of(b), F.lit("nan"))))

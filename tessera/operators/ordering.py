@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,14 +35,18 @@ def _same_key(a, b) -> bool:
     return all((x is None and y is None) or (x == y) for x, y in zip(a, b))
 
 
-def _local_numbers(keys: Sequence[str]):
+def _local_running(keys: Sequence[str], sums: dict[str, str]):
+    """Running count (``_LOCAL``) and running sums per key inside one sorted partition."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_key = None
-        last_count = 0
+        carry = {name: 0 for name in [_LOCAL, *sums]}
         for pdf in batches:
             if pdf.empty:
                 continue
             pdf = pdf.reset_index(drop=True)
+            values = pd.DataFrame({_LOCAL: np.ones(len(pdf), dtype="int64")})
+            for name, src in sums.items():
+                values[name] = pdf[src].fillna(0)
             if keys:
                 starts = pd.Series(False, index=pdf.index)
                 for k in keys:
@@ -51,41 +56,67 @@ def _local_numbers(keys: Sequence[str]):
                 continues = last_key is not None and _same_key(first, last_key)
                 starts.iloc[0] = not continues
                 groups = starts.cumsum()
-                local = groups.groupby(groups).cumcount() + 1
+                running = values.groupby(groups.values).cumsum()
                 if continues:
-                    local = local + (groups == groups.iloc[0]).astype("int64") * last_count
+                    in_first = (groups == groups.iloc[0]).to_numpy()
+                    for name in running.columns:
+                        running.loc[in_first, name] = running.loc[in_first, name] + carry[name]
                 last_key = tuple(None if pd.isna(v) else v for v in pdf.loc[len(pdf) - 1, list(keys)])
-                last_count = int(local.iloc[-1])
             else:
-                local = pd.Series(range(last_count + 1, last_count + 1 + len(pdf)))
-                last_count = int(local.iloc[-1])
+                running = values.cumsum()
+                for name in running.columns:
+                    running[name] = running[name] + carry[name]
+            for name in running.columns:
+                carry[name] = running[name].iloc[-1]
             out = pdf.copy()
-            out[_LOCAL] = local.values.astype("int64")
+            for name in running.columns:
+                out[name] = running[name].to_numpy()
             yield out
 
     return run
 
 
-def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                  out: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1, 2, ... per ``keys`` in ``order`` (a total order is the caller's job:
-    end ``order`` with a unique column). ``keys`` may be empty for a global rank."""
+def cumulative_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                      sums: dict[str, str] | None = None, count: str | None = "position",
+                      partitions: int | None = None) -> DataFrame:
+    """Running count and running sums per ``keys`` in ``order`` (inclusive of the row).
+
+    ``sums`` maps an output column to a numeric input column. ``keys`` may be empty for a
+    global running total. See the module notes for why this never needs one task per key.
+    """
+    sums = dict(sums or {})
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k).asc_nulls_first() for k in keys]
     sorted_df = (df.repartitionByRange(n, *key_cols, *order)
                  .sortWithinPartitions(*key_cols, *order)
                  .withColumn(_PID, F.spark_partition_id()))
-    schema = T.StructType(sorted_df.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
-    numbered = sorted_df.mapInPandas(_local_numbers(keys), schema)
+    extra = [T.StructField(_LOCAL, T.LongType(), False)]
+    for name, src in sums.items():
+        src_type = df.schema[src].dataType
+        extra.append(T.StructField(name, T.LongType() if isinstance(src_type, T.IntegralType) else T.DoubleType()))
+    schema = T.StructType(sorted_df.schema.fields + extra)
+    running = sorted_df.mapInPandas(_local_running(keys, sums), schema)
 
-    summary = numbered.groupBy(_PID, *keys).agg(F.max(_LOCAL).alias("__n"))
+    totals = [F.max(_LOCAL).alias("__t" + _LOCAL)] + [F.max(c).alias("__t" + c) for c in sums]
+    summary = running.groupBy(_PID, *keys).agg(*totals)
     w = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     renamed = [F.col(k).alias(f"__okey{i}") for i, k in enumerate(keys)]
     offsets = summary.select(F.col(_PID).alias("__opid"), *renamed,
-                             F.coalesce(F.sum("__n").over(w), F.lit(0)).alias(_OFFSET))
+                             *[F.coalesce(F.sum("__t" + c).over(w), F.lit(0)).alias("__o" + c)
+                               for c in [_LOCAL, *sums]])
     cond = [F.col(_PID) == F.col("__opid")]
     cond += [F.col(k).eqNullSafe(F.col(f"__okey{i}")) for i, k in enumerate(keys)]
-    joined = numbered.join(offsets, on=cond, how="inner")
-    return (joined.withColumn(out, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
-            .drop(_PID, _LOCAL, _OFFSET, "__opid", *[f"__okey{i}" for i in range(len(keys))]))
+    joined = running.join(offsets, on=cond, how="inner")
+    outs = {c: F.col(c) + F.col("__o" + c) for c in sums}
+    if count:
+        outs[count] = (F.col(_LOCAL) + F.col("__o" + _LOCAL)).cast("long")
+    drop = [_PID, _LOCAL, "__opid", *[f"__okey{i}" for i in range(len(keys))], *["__o" + c for c in [_LOCAL, *sums]]]
+    return joined.withColumns(outs).drop(*drop)
+
+
+def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                  out: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1, 2, ... per ``keys`` in ``order`` (a total order is the caller's job:
+    end ``order`` with a unique column). ``keys`` may be empty for a global rank."""
+    return cumulative_within(df, keys, order, None, out, partitions)
