@@ -99,7 +99,7 @@ def conversation_context(spark: SparkSession, folder: str) -> DataFrame:
 
 FORMAT_PROMPTS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM conversations),
-t AS (SELECT *, CAST(len(list_filter(regexp_split_to_array(text, '\\s+'), x -> x <> '')) AS INTEGER) AS tokens
+t AS (SELECT *, CAST(len(list_filter(regexp_split_to_array(text, '\\s+'), lambda x: x <> '')) AS INTEGER) AS tokens
       FROM c WHERE role = 'user' AND NOT regexp_matches(text, '^\\s*/')),
 b AS (SELECT *, CASE WHEN tokens <= 15 THEN '1' WHEN tokens <= 50 THEN '2' WHEN tokens <= 256 THEN '3' ELSE '-' END
       AS bucket FROM t)
