@@ -114,8 +114,8 @@ x AS (SELECT * FROM p UNION ALL SELECT * FROM r),
 u AS (SELECT *, sum(is_user) OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, is_user DESC
                                    ROWS UNBOUNDED PRECEDING) AS u FROM x),
 v AS (SELECT *, (u - 1) // 10 AS win FROM u WHERE u > 0)
-SELECT conv_id, turn, CAST(u AS INTEGER) AS user_turn,
-       coalesce(string_agg(piece, '') OVER (PARTITION BY conv_id, win ORDER BY turn NULLS FIRST, is_user DESC
-                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), '') || piece AS context
-FROM v WHERE is_user = 1
+SELECT a.conv_id, a.turn, CAST(a.u AS INTEGER) AS user_turn,
+       coalesce((SELECT string_agg(b.piece, '' ORDER BY b.turn, b.is_user DESC) FROM v b
+                 WHERE b.conv_id = a.conv_id AND b.win = a.win AND b.turn < a.turn), '') || a.piece AS context
+FROM v a WHERE a.is_user = 1
 """
