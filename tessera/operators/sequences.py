@@ -29,7 +29,7 @@ def label_changes(frames: DataFrame, key: str, order: Sequence[Column], label: s
         kept = kept.where(F.col(label) != F.lit(no_detection))
     pos = number_within(kept, [key], order, out="__pos")
     prev = pos.select(F.col(key).alias("__pk"), (F.col("__pos") + 1).alias("__pp"), F.col(label).alias("__prev"))
-    j = pos.join(prev, (pos[key] == prev["__pk"]) & (pos["__pos"] == prev["__pp"]), "left")
+    j = pos.join(prev, pos[key].eqNullSafe(prev["__pk"]) & (pos["__pos"] == prev["__pp"]), "left")
     changes = j.where(F.col("__prev").isNull() | (F.col("__prev") != F.col(label))).drop("__pk", "__pp", "__prev")
     return number_within(changes, [key], [F.col("__pos").asc()], out="seq").drop("__pos")
 
@@ -48,7 +48,7 @@ def journal(entries: DataFrame, key: str, label: str, trigger: str) -> DataFrame
     """Entries with their capture name (NULL except on trigger entries)."""
     caps = trigger_captures(entries, key, label, trigger).select(
         F.col(key).alias("__ck"), F.col("seq").alias("__cs"), "capture")
-    return entries.join(caps, (entries[key] == caps["__ck"]) & (entries["seq"] == caps["__cs"]), "left").drop(
+    return entries.join(caps, entries[key].eqNullSafe(caps["__ck"]) & (entries["seq"] == caps["__cs"]), "left").drop(
         "__ck", "__cs")
 
 
@@ -70,7 +70,7 @@ def is_command(text: str | Column) -> Column:
 def format_prompts(messages: DataFrame, text: str = "text", role: str = "role", user: str = "user",
                    eos: str = EOS) -> DataFrame:
     """User messages as model prompts ``|0|<bucket>|<text><eos>|1|1|``; commands are skipped."""
-    m = messages.where((F.col(role) == F.lit(user)) & ~is_command(text))
+    m = messages.where((F.col(role) == F.lit(user)) & F.col(text).isNotNull() & ~is_command(text))
     tokens = token_count(text)
     return m.withColumn("tokens", tokens).withColumn("bucket", length_bucket(F.col("tokens"))).withColumn(
         "prompt", F.concat(F.lit("|0|"), F.col("bucket"), F.lit("|"), F.col(text), F.lit(eos), F.lit("|1|1|")))
@@ -89,10 +89,10 @@ def conversation_context(messages: DataFrame, key: str = "conv_id", order: str =
     replies = messages.where(F.col("role") == "assistant").select(
         key, order, F.lit(0).alias("__is_user"), F.concat(F.col("text"), F.lit(eos)).alias("__piece"))
     rows = prompts.unionByName(replies)
-    run = cumulative_within(rows, [key], [F.col(order).asc(), F.col("__is_user").desc()],
+    run = cumulative_within(rows, [key], [F.col(order).asc(), F.col("__is_user").desc(), F.col("__piece").asc()],
                             {"__u": "__is_user"}, count=None)
     run = run.where(F.col("__u") > 0).withColumn("__win", F.floor((F.col("__u") - 1) / reset))
-    w = Window.partitionBy(key, "__win").orderBy(order, F.col("__is_user").desc()).rowsBetween(
+    w = Window.partitionBy(key, "__win").orderBy(order, F.col("__is_user").desc(), "__piece").rowsBetween(
         Window.unboundedPreceding, -1)
     ctx = F.concat(F.array_join(F.collect_list("__piece").over(w), ""), F.col("__piece"))
     return (run.withColumn("context", ctx).where(F.col("__is_user") == 1)

@@ -416,3 +416,59 @@ def lot_listing_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every lots row taken as a new listing request."""
     t = Tables(spark, folder)
     return maintenance.lot_listing_status(t.lots, t.members, t.auctions, t.catalogs)
+
+
+MEMBER_REGISTRATION_SQL = """
+WITH r AS (
+  SELECT id, lower(trim(e_mail)) AS e_mail_key,
+    CASE WHEN e_mail IS NULL OR trim(e_mail) = '' OR passwd IS NULL OR trim(passwd) = '' OR name IS NULL
+              OR trim(name) = '' OR birthday IS NULL OR address IS NULL OR trim(address) = '' THEN 'missing field'
+         WHEN NOT coalesce(CASE WHEN json_valid(address) THEN json_type(address) = 'OBJECT' ELSE false END, false)
+              THEN 'invalid address'
+    END AS pre
+  FROM members),
+f AS (SELECT e_mail_key, min(id) AS first_id FROM r WHERE pre IS NULL GROUP BY 1)
+SELECT r.id, r.e_mail_key,
+  CASE WHEN r.pre IS NOT NULL THEN r.pre WHEN r.id <> f.first_id THEN 'duplicate e-mail' ELSE 'ok' END AS status
+FROM r LEFT JOIN f ON f.e_mail_key = r.e_mail_key
+"""
+
+LOT_LISTING_INTAKE_SQL = """
+SELECT l.id, s.status,
+  CASE WHEN s.status = 'ok' THEN 'active' END AS is_active,
+  CASE WHEN s.status = 'ok' THEN 1 END AS winner_id,
+  CASE WHEN s.status = 'ok' THEN 0.00 END AS hammer_price
+FROM lots l, LATERAL (SELECT CASE
+    WHEN l.seller_id NOT IN (SELECT id FROM members) THEN 'unknown seller'
+    WHEN l.auction_id NOT IN (SELECT id FROM auctions) THEN 'unknown auction'
+    WHEN l.catalog_id NOT IN (SELECT id FROM catalogs) THEN 'unknown catalog'
+    WHEN NOT coalesce(l.item_condition BETWEEN 1 AND 5, false) THEN 'invalid condition'
+    WHEN NOT coalesce(l.restriction_id BETWEEN 1 AND 3, false) THEN 'invalid restriction'
+    ELSE 'ok' END AS status) s
+"""
+
+
+def _pk_sql(table: str) -> str:
+    return (f"SELECT '{table}' AS table_name, 'pk' AS check_name, CAST(coalesce(sum(CASE WHEN id IS NULL OR n > 1 "
+            f"THEN n ELSE 0 END), 0) AS BIGINT) AS violations FROM (SELECT id, count(*) AS n FROM {table} GROUP BY id)")
+
+
+def _fk_sql(child: str, col: str, parent: str) -> str:
+    return (f"SELECT '{child}', 'fk_{col}', count(*) FROM {child} c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {parent} p WHERE p.id = c.{col})")
+
+
+AUDIT_CONSTRAINTS_SQL = "\nUNION ALL\n".join(
+    [_pk_sql(t) for t in ("members", "commissions", "auctions", "catalogs", "lots", "bids", "lot_comments")]
+    + ["SELECT 'members', 'unique_e_mail', coalesce(sum(n), 0) FROM (SELECT lower(trim(e_mail)) AS k, count(*) AS n "
+       "FROM members WHERE e_mail IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"]
+    + [f"SELECT '{t}', 'unique_name', coalesce(sum(n), 0) FROM (SELECT name, count(*) AS n FROM {t} "
+       f"WHERE name IS NOT NULL GROUP BY 1 HAVING count(*) > 1)" for t in ("auctions", "catalogs")]
+    + ["SELECT 'lots', 'status_domain', count(*) FROM lots WHERE is_active IS NULL OR is_active NOT IN "
+       "('active', 'sold', 'unsold', 'cancel')"]
+    + [_fk_sql(c, col, p) for c, col, p in (
+        ("lots", "seller_id", "members"), ("lots", "winner_id", "members"), ("lots", "auction_id", "auctions"),
+        ("lots", "catalog_id", "catalogs"), ("bids", "item_id", "lots"), ("bids", "who_try_to_buy", "members"),
+        ("lot_comments", "item_id", "lots"), ("lot_comments", "who_comments", "members"),
+        ("members", "buy_commission_id", "commissions"), ("members", "sell_commission_id", "commissions"))]
+    + ["SELECT 'bids', 'positive_bid', count(*) FROM bids WHERE bid <= 0"])

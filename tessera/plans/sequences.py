@@ -37,9 +37,9 @@ def label_changes(spark: SparkSession, folder: str) -> DataFrame:
 _ENTRIES_SQL = """
 WITH f AS (SELECT DISTINCT * FROM events),
 k AS (SELECT user_id, ts, event_id, event_type,
-             row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type) AS p
+             row_number() OVER (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST, event_type) AS p
       FROM f WHERE event_type IS NOT NULL AND event_type <> 'error'),
-c AS (SELECT k.* FROM k LEFT JOIN k q ON q.user_id = k.user_id AND q.p = k.p - 1
+c AS (SELECT k.* FROM k LEFT JOIN k q ON q.user_id IS NOT DISTINCT FROM k.user_id AND q.p = k.p - 1
       WHERE q.event_type IS NULL OR q.event_type <> k.event_type)
 SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY p) AS INTEGER) AS seq,
        event_type AS label, ts FROM c
@@ -71,7 +71,7 @@ def gesture_journal(spark: SparkSession, folder: str) -> DataFrame:
 
 GESTURE_JOURNAL_SQL = f"""
 WITH e AS ({_ENTRIES_SQL}), t AS ({TRIGGER_CAPTURES_SQL})
-SELECT e.user_id, e.seq, e.label, e.ts, t.capture FROM e LEFT JOIN t ON t.user_id = e.user_id AND t.seq = e.seq
+SELECT e.user_id, e.seq, e.label, e.ts, t.capture FROM e LEFT JOIN t ON t.user_id IS NOT DISTINCT FROM e.user_id AND t.seq = e.seq
 """
 
 
@@ -100,7 +100,7 @@ def conversation_context(spark: SparkSession, folder: str) -> DataFrame:
 FORMAT_PROMPTS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM conversations),
 t AS (SELECT *, CAST(len(list_filter(regexp_split_to_array(text, '\\s+'), lambda x: x <> '')) AS INTEGER) AS tokens
-      FROM c WHERE role = 'user' AND NOT regexp_matches(text, '^\\s*/')),
+      FROM c WHERE role = 'user' AND text IS NOT NULL AND NOT regexp_matches(text, '^\\s*/')),
 b AS (SELECT *, CASE WHEN tokens <= 15 THEN '1' WHEN tokens <= 50 THEN '2' WHEN tokens <= 256 THEN '3' ELSE '-' END
       AS bucket FROM t)
 SELECT conv_id, turn, tokens, bucket, '|0|' || bucket || '|' || text || '</s>|1|1|' AS prompt FROM b
@@ -111,11 +111,12 @@ WITH p AS (SELECT conv_id, turn, 1 AS is_user, prompt AS piece FROM ({FORMAT_PRO
 r AS (SELECT conv_id, turn, 0 AS is_user, text || '</s>' AS piece
       FROM (SELECT DISTINCT * FROM conversations) WHERE role = 'assistant'),
 x AS (SELECT * FROM p UNION ALL SELECT * FROM r),
-u AS (SELECT *, sum(is_user) OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, is_user DESC
-                                   ROWS UNBOUNDED PRECEDING) AS u FROM x),
+o AS (SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, is_user DESC, piece) AS o FROM x),
+u AS (SELECT *, sum(is_user) OVER (PARTITION BY conv_id ORDER BY o ROWS UNBOUNDED PRECEDING) AS u FROM o),
 v AS (SELECT *, (u - 1) // 10 AS win FROM u WHERE u > 0)
 SELECT a.conv_id, a.turn, CAST(a.u AS INTEGER) AS user_turn,
-       coalesce((SELECT string_agg(b.piece, '' ORDER BY b.turn, b.is_user DESC) FROM v b
-                 WHERE b.conv_id = a.conv_id AND b.win = a.win AND b.turn < a.turn), '') || a.piece AS context
+       coalesce((SELECT string_agg(b.piece, '' ORDER BY b.o) FROM v b
+                 WHERE b.conv_id IS NOT DISTINCT FROM a.conv_id AND b.win = a.win AND b.o < a.o), '') || a.piece
+         AS context
 FROM v a WHERE a.is_user = 1
 """
