@@ -294,19 +294,26 @@ def history_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per covered application: one-hot bureau categories, median-fill numbers (fitted on the
     bureau rows of training applications), then sum and max of every resulting column."""
     t = Tables(spark, folder)
-    apps = t.loan_applications.select("application_number", "target")
-    b = t.bureau_records.join(apps, "application_number", "inner")
-    train = b.where(F.col("target").isNotNull())
+    return bureau_history_features(t.loan_applications, t.bureau_records, training(t.loan_applications))
+
+
+def bureau_history_features(apps: DataFrame, bureau: DataFrame, train_apps: DataFrame) -> DataFrame:
+    """Bureau history rolled up per application of ``apps`` that has records; the median
+    fills and the one-hot level lists are fitted on records of ``train_apps`` only. The
+    roll-up runs before the join, so only one row per application meets ``apps``."""
+    b = bureau.join(apps.select("application_number"), "application_number", "left_semi")
+    train = b.join(train_apps.select("application_number"), "application_number", "left_semi")
     filled = enc.median_impute(train, b, BUREAU_NUMERIC)
     wide = enc.one_hot_wide(train, filled, BUREAU_TEXT)
-    feature_cols = [c for c in wide.columns if c not in ("application_number", "target")]
     from tessera.operators.columns_util import safe_names
 
-    renamed = safe_names(wide.select("application_number", *feature_cols))
+    renamed = safe_names(wide)
     aggs = []
-    for c in renamed.columns[1:]:
-        aggs += [F.sum(c).alias(f"bureau_{c}_sum"), F.max(c).alias(f"bureau_{c}_max")]
-    return renamed.groupBy("application_number").agg(*aggs)
+    for c in renamed.columns:
+        if c != "application_number":
+            aggs += [F.sum(c).alias(f"bureau_{c}_sum"), F.max(c).alias(f"bureau_{c}_max")]
+    rolled = renamed.groupBy("application_number").agg(*aggs)
+    return apps.select("application_number", "target").join(rolled, "application_number", "inner")
 
 
 def covered_rows(spark: SparkSession, folder: str) -> DataFrame:

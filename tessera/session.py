@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing and skew-join splitting),
 # UTC session time and Arrow transfer for the few pandas-backed steps.
@@ -34,15 +34,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs cut long lineages and keep streaming state below this folder, so on a cluster it
-    must be shared storage. Raises when the session does not name one.
+    must be shared storage. A session that names none falls back to ``_checkpoints`` below
+    its SQL warehouse, which is the session's other shared location.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint and return a DataFrame over it.
+
+    Used between the rounds of iterative jobs, where plans would otherwise grow with every
+    round; a lost executor then recomputes from the checkpoint, not from the first round.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
