@@ -145,7 +145,8 @@ _CHAT_STATE = T.StructType([
 def _chat_fn(reset: int):
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         u, history, last_turn = state.get if state.exists else (0, "", None)
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(
+        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(["row_hash", "turn", "is_user", "piece"])
+        pdf = pdf.sort_values(
             ["turn", "is_user", "piece"], ascending=[True, False, True], na_position="first").reset_index(drop=True)
         out = []
         for turn, is_user, piece in zip(pdf["turn"], pdf["is_user"], pdf["piece"]):
@@ -172,12 +173,13 @@ def _chat_fn(reset: int):
 
 def chat_context_stream(messages: DataFrame, reset: int = CONTEXT_RESET, eos: str = EOS) -> DataFrame:
     """Conversation contexts on arriving messages; state per conversation is the user-turn
-    counter, the current window's history and the last processed turn."""
+    counter, the current window's history and the last processed turn. A message repeated
+    verbatim counts once (its whole-row hash travels with the piece)."""
     text = F.col("text")
     user = (F.col("role") == "user") & text.isNotNull() & ~is_command("text")
     prompt = F.concat(F.lit("|0|"), length_bucket(token_count("text")), F.lit("|"), text, F.lit(eos), F.lit("|1|1|"))
     pieces = messages.select(
-        "conv_id", "turn", user.alias("is_user"),
+        "conv_id", "turn", user.alias("is_user"), F.xxhash64(*messages.columns).alias("row_hash"),
         F.when(user, prompt).when(F.col("role") == "assistant", F.concat(text, F.lit(eos))).alias("piece")
     ).where(F.col("piece").isNotNull())
     return pieces.groupBy("conv_id").applyInPandasWithState(

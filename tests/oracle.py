@@ -10,10 +10,6 @@ import os
 
 import duckdb
 
-TABLES = ("commissions", "catalogs", "members", "auctions", "lots", "bids", "lot_comments", "products",
-          "purchases", "loan_applications", "bureau_records", "listings", "events", "embeddings",
-          "conversations", "orders", "customer", "nation", "region", "part", "lineitem", "supplier")
-
 
 def data_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -22,10 +18,10 @@ def data_dir(scale: str = "sf0.01") -> str:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(folder)):
+        if file.endswith(".parquet"):
+            path = os.path.join(folder, file)
+            con.execute(f"CREATE VIEW {file[:-8]} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
