@@ -182,13 +182,15 @@ def one_hot_wide(train: DataFrame, df: DataFrame, cols: Sequence[str]) -> DataFr
 
 
 def standardize(train: DataFrame, df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(x - mean) / std`` with training mean and population std (0 becomes 1)."""
-    stats = train.agg(*[F.avg(c).alias(f"__m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"__s_{c}") for c in cols])
+    """``(x - mean) / std`` with training mean and population std (0 becomes 1). The
+    statistics of all columns come back as one row from one aggregate."""
+    stats = train.agg(*[F.avg(c).alias(f"__m_{c}") for c in cols],
+                      *[F.stddev_pop(c).alias(f"__s_{c}") for c in cols]).first()
     out = df
     for c in cols:
-        m = stats.select(f"__m_{c}").scalar()
-        s = stats.select(F.when(F.col(f"__s_{c}") == 0, 1.0).otherwise(F.col(f"__s_{c}"))).scalar()
-        out = out.withColumn(c, (F.col(c) - m) / s)
+        m, s = stats[f"__m_{c}"], stats[f"__s_{c}"]
+        s = 1.0 if s is None or s == 0 else s
+        out = out.withColumn(c, (F.col(c) - F.lit(m)) / F.lit(s))
     return out
 
 
