@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+_checkpoint_lock = threading.Lock()
+
 # Settings every job relies on: adaptive execution (coalescing and skew-join splitting),
 # UTC session time and Arrow transfer for the few pandas-backed steps.
 DEFAULT_CONF = {
@@ -40,7 +48,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(root)
+    sc = spark.sparkContext
+    # Set once per context: every call would otherwise start a new subfolder, and fold
+    # jobs running side by side share the context.
+    with _checkpoint_lock:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
     return root
 
 
@@ -58,3 +71,25 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def fold_parallelism(spark: SparkSession, default: int = 3) -> int:
+    """How many folds a cross-validated job fits at once: ``tessera.fold.parallelism``.
+
+    Every concurrent fit caches its own training rows, so on inputs close to the cluster's
+    memory set it to 1 (one fold after another)."""
+    return max(1, int(spark.conf.get("tessera.fold.parallelism", str(default))))
+
+
+def run_side_by_side(fn: Callable[[T], R], items: Iterable[T], parallelism: int) -> list[R]:
+    """``[fn(x) for x in items]`` with up to ``parallelism`` calls running at once.
+
+    Each call submits its own Spark jobs (as ``CrossValidator(parallelism=...)`` does for
+    its fits), so small per-fold fits overlap instead of leaving the cluster idle between
+    their many short jobs. Results keep the order of ``items``.
+    """
+    items = list(items)
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        return list(pool.map(fn, items))
