@@ -81,15 +81,23 @@ def fold_parallelism(spark: SparkSession, default: int = 3) -> int:
     return max(1, int(spark.conf.get("tessera.fold.parallelism", str(default))))
 
 
-def run_side_by_side(fn: Callable[[T], R], items: Iterable[T], parallelism: int) -> list[R]:
+def _activate(spark: SparkSession) -> None:
+    # Plans remember the JVM's active session of the thread that builds them, and a new
+    # Python thread's JVM peer starts without one; pandas-backed plan nodes need it.
+    SparkSession._get_j_spark_session_class(spark._jvm).setActiveSession(spark._jsparkSession)
+
+
+def run_side_by_side(spark: SparkSession, fn: Callable[[T], R], items: Iterable[T], parallelism: int) -> list[R]:
     """``[fn(x) for x in items]`` with up to ``parallelism`` calls running at once.
 
     Each call submits its own Spark jobs (as ``CrossValidator(parallelism=...)`` does for
     its fits), so small per-fold fits overlap instead of leaving the cluster idle between
-    their many short jobs. Results keep the order of ``items``.
+    their many short jobs. Every worker thread makes ``spark`` its active session first.
+    Results keep the order of ``items``.
     """
     items = list(items)
     if parallelism <= 1 or len(items) <= 1:
         return [fn(x) for x in items]
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items)), initializer=_activate,
+                            initargs=(spark,)) as pool:
         return list(pool.map(fn, items))
