@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
+from tessera.session import scratch_dir
 
 BLANKS = r"[\x20\x09-\x0D]+"
 BROADCAST_ROWS = 100_000
@@ -64,10 +64,21 @@ def match_spans(text: Column, pattern: str) -> Column:
                lambda values: F.when(F.size(values) > 0, located(values)).otherwise(none))
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """``table`` written below the shared checkpoint folder and read back.
+
+    Unlike a checkpoint it keeps columns apart and tells its true size, which matters to tables
+    that are joined round after round. A lost executor costs no more than a reread."""
+    spark = table.sparkSession
+    path = scratch_dir(spark, "table")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def joinable(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``table`` made ready for a lookup join from a much larger side.
 
     It is materialised and counted: up to ``rows`` rows it is broadcast, beyond that the join
     shuffles both sides and adaptive execution splits hot keys. The result is the same."""
-    table = cut_lineage(table)
+    table = stored(table)
     return F.broadcast(table) if table.count() <= rows else table
