@@ -21,7 +21,6 @@ from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 WINDOW = 3
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals")
 
 
 class Rules(NamedTuple):
@@ -97,36 +96,39 @@ def host_rates(judged: DataFrame) -> DataFrame:
     return hosts.select("host", ((F.col("bad") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
 
 
-def judge(docs: DataFrame, host: str, rules: Rules = Rules()) -> DataFrame:
-    """One row per document: its whole input row as ``row``, its measures as ``m``,
-    ``hard_failure``, the host's shrunk ``host_rate`` and ``kept``.
+def _with_host_rate(judged: DataFrame) -> DataFrame:
+    """``judged`` (host, severity and more) with its hosts' ``host_rate``. ``severity`` is 2 for a
+    failure that no host excuses, 1 for one that a trusted host excuses, else 0."""
+    rates = joinable(host_rates(judged.select("host", (F.col("severity") > 0).alias("failed"))))
+    joined = judged.alias("d").join(rates.alias("h"), F.col("d.host").eqNullSafe(F.col("h.host")), "left")
+    return joined.select("d.*", "host_rate").drop("host")
 
-    Measures are taken in two passes, one for the hosts and one for the documents, so the
-    texts themselves are never shuffled while the hosts fit a broadcast."""
-    measured = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), whole_text().alias("text"))
-    measured = measured.select("row", "host", measure(F.col("text")).alias("m"))
-    return _with_verdict(measured, rules)
 
+def _severity(m: Column, rules: Rules) -> Column:
+    hard, soft = broken_rules(m, rules)
+    return F.when(hard, 2).when(soft, 1).otherwise(0)
 
-def _with_verdict(measured: DataFrame, rules: Rules) -> DataFrame:
-    hard, soft = broken_rules(F.col("m"), rules)
-    judged = measured.withColumns({"hard_failure": hard, "soft_failure": soft})
-    rates = joinable(host_rates(judged.select("host", (F.col("hard_failure") | F.col("soft_failure")).alias("failed"))))
-    joined = judged.alias("d").join(rates.alias("h"), F.col("d.host").eqNullSafe(F.col("h.host")), "left")
-    kept = ~F.col("hard_failure") & (~F.col("soft_failure") | (F.col("host_rate") <= rules.trusted_rate))
-    return joined.select("row", "m", "hard_failure", "host_rate", kept.alias("kept"))
+
+def _excused(rules: Rules) -> Column:
+    return F.when(F.col("host_rate") <= rules.trusted_rate, 1).otherwise(0)
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
-    """The documents that pass, with the columns they came with."""
-    return judge(docs, host, rules).filter("kept").select("row.*")
+    """The documents that pass, with the columns they came with.
+
+    Texts are measured twice, for the hosts and for the documents, so that they are never
+    shuffled while the hosts fit a broadcast."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), whole_text().alias("text"))
+    judged = rows.select("row", "host", let(measure(F.col("text")), lambda m: _severity(m, rules)).alias("severity"))
+    # One comparison, so that no part of it is pushed below and measures the texts once more.
+    return _with_host_rate(judged).filter(F.col("severity") <= _excused(rules)).select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document, hosts taken from its source."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    measured = docs.select(F.struct("doc_id").alias("row"), F.col("source").alias("host"), whole_text().alias("text"))
-    measured = cut_lineage(measured.select("row", "host", measure(F.col("text")).alias("m")))
-    judged = _with_verdict(measured, Rules())
-    return judged.select("row.doc_id", "m.n_words", "m.word_chars", "m.n_symbols", F.col("m.lines.dup").alias("n_dup_lines"),
-                         "m.n_repeat_words", F.col("hard_failure").alias("base_failed"), "kept", "host_rate")
+    measured = docs.select("doc_id", F.col("source").alias("host"), whole_text().alias("text"))
+    measured = cut_lineage(measured.select("doc_id", "host", measure(F.col("text")).alias("m")))
+    judged = _with_host_rate(measured.withColumn("severity", _severity(F.col("m"), Rules())))
+    return judged.select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", F.col("m.lines.dup").alias("n_dup_lines"), "m.n_repeat_words",
+                         (F.col("severity") == 2).alias("base_failed"), (F.col("severity") <= _excused(Rules())).alias("kept"), "host_rate")
