@@ -11,10 +11,11 @@ Documents with the same set are one class from the start; classes are compared a
    shingles in which the sets differ, which bounds their overlap from above.
 3. Sorted arrays. What the bound leaves is intersected exactly.
 
-Groups are found without listing their pairs. First every set is compared with the first of
-each of its tiles, which joins nearly all of a large group of copies; then only sets of a tile
-that are still in different groups are compared, large tiles in blocks that go to different
-tasks. No link between groups is missed, and nothing is capped.
+Groups are found without listing their pairs. First every set is compared with the most similar
+of the sets that lead its tiles, which joins nearly all of a large group of copies; then only
+sets of a tile that are still in different groups are compared, large tiles in blocks that go
+to different tasks, and the most similar pair of two groups before the others. No link between
+groups is missed, and nothing is capped.
 
 Texts without words have no shingles and link with nothing. A text with fewer words than a
 shingle is one shingle of them all. Rows that share an id keep their own sets; a null id never
@@ -191,27 +192,31 @@ def signatures(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     return stored(rows.mapInArrow(sign, "set long, n long, bits array<long>, shingles binary").dropDuplicates(["set"]))
 
 
-def linked(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are similar enough: bitmaps first, then the sets."""
-    side = lambda s, *columns: signed.select(F.col("set").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in columns])
+def near_pairs(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that bitmaps don't rule out, with the bits that ``differ``."""
+    side = lambda s: signed.select(F.col("set").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("n", "bits")])
     differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    near = pairs.distinct().join(side("a", "n", "bits"), "a").join(side("b", "n", "bits"), "b")
-    total = F.col("n_a") + F.col("n_b")
-    near = near.filter((100 + percent) * differ <= (100 - percent) * total).select("a", "b")
+    near = pairs.distinct().join(side("a"), "a").join(side("b"), "b").withColumn("differ", differ)
+    return near.filter((100 + percent) * F.col("differ") <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b", "differ")
+
 
+def linked(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets overlap enough."""
     @F.arrow_udf("long")
     def overlap(a: pa.Array, b: pa.Array) -> pa.Array:
         sets = ((np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)) for x, y in zip(a, b, strict=True))
         return pa.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in sets], pa.int64())
-    exact = stored(near).join(side("a", "n", "shingles"), "a").join(side("b", "n", "shingles"), "b")
-    exact = exact.select("a", "b", total.alias("total"), overlap("shingles_a", "shingles_b").alias("both"))
+    side = lambda s: signed.select(F.col("set").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("n", "shingles")])
+    exact = stored(pairs.select("a", "b")).join(side("a"), "a").join(side("b"), "b")
+    exact = exact.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), overlap("shingles_a", "shingles_b").alias("both"))
     return stored(exact.filter(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b"))
 
 
 def unsettled_pairs(tiles: DataFrame, roots: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a tile, are in different groups and pass the bitmap bound.
+    """``a, b, differ``: sets that share a tile, are in different groups and pass the bitmap bound.
 
-    A tile of many sets is cut into blocks, and every two blocks meet in a cell of their own."""
+    Tiles of two are left out, as every set has met its tiles' leads. A tile of many sets is cut
+    into blocks, and every two blocks meet in a cell of their own."""
     grouped = tiles.join(roots, F.col("set") == F.col("node"), "left").select("tile", "set", F.coalesce("root", "set").alias("root"))
     open_tiles = grouped.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
     open_tiles = open_tiles.filter("low <> high and n > 2").select("tile", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
@@ -229,16 +234,17 @@ def unsettled_pairs(tiles: DataFrame, roots: DataFrame, signed: DataFrame, perce
         for x in np.flatnonzero(cell["left"]):
             y = rights[(cell["root"][rights] != cell["root"][x]) & ((rights > x) | ~cell["alone"][x])]
             differ = np.bitwise_count(cell["bits"][y] ^ cell["bits"][x]).sum(axis=1, dtype=np.int64)
-            y = y[(100 + percent) * differ <= (100 - percent) * (cell["n"][y] + cell["n"][x])]
-            found.append(np.sort(np.stack([np.full(len(y), cell["set"][x]), cell["set"][y]]), axis=0))
+            near = (100 + percent) * differ <= (100 - percent) * (cell["n"][y] + cell["n"][x])
+            y = y[near]
+            found.append(np.stack([np.minimum(cell["set"][x], cell["set"][y]), np.maximum(cell["set"][x], cell["set"][y]), differ[near]]))
         return found
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, np.ndarray] = {}
 
         def told(found: list[np.ndarray]) -> pa.RecordBatch:
-            both = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
-            return pa.RecordBatch.from_pydict({"a": both[0], "b": both[1]})
+            both = np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
+            return pa.RecordBatch.from_pydict({"a": both[0], "b": both[1], "differ": both[2]})
         for batch in batches:
             if not len(batch):
                 continue
@@ -251,7 +257,7 @@ def unsettled_pairs(tiles: DataFrame, roots: DataFrame, signed: DataFrame, perce
             held = {c: v[edges[-1]:] for c, v in held.items()}
         if held:
             yield told(compare(held))
-    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(pairs, "a long, b long")
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(pairs, "a long, b long, differ long")
 
 
 def similar_groups(docs: DataFrame, like: Similarity) -> DataFrame:
@@ -261,9 +267,19 @@ def similar_groups(docs: DataFrame, like: Similarity) -> DataFrame:
     first = members.filter("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     chosen = first.join(tiles.select("set").distinct(), "set")
     signed = signatures(docs, chosen, like.width)
-    links = linked(tiles.filter("set <> lead").select(F.col("lead").alias("a"), F.col("set").alias("b")), signed, like.percent)
-    more = linked(unsettled_pairs(tiles, components(links), signed, like.percent), signed, like.percent)
-    roots = components(links.union(more))
+    leads = stored(near_pairs(tiles.filter("set <> lead").select(F.col("lead").alias("a"), F.col("set").alias("b")), signed, like.percent))
+    links = linked(leads.groupBy("b").agg(F.min_by("a", F.struct("differ", "a")).alias("a")), signed, like.percent)
+    roots = components(links)
+    rest = stored(unsettled_pairs(tiles, roots, signed, like.percent).union(leads).distinct())
+    for only_best in (True, False):
+        group = lambda s: roots.select(F.col("node").alias(s), F.col("root").alias(f"root_{s}"))
+        apart = rest.join(group("a"), "a", "left").join(group("b"), "b", "left").select(
+            "a", "b", "differ", F.coalesce("root_a", "a").alias("x"), F.coalesce("root_b", "b").alias("y")).filter("x <> y")
+        if only_best:
+            apart = apart.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(
+                F.min(F.struct("differ", "a", "b")).alias("best")).select("best.a", "best.b")
+        links = links.unionByName(linked(apart, signed, like.percent))
+        roots = components(links)
     grouped = first.join(roots, F.col("set") == F.col("node"), "left").select("set", F.coalesce("root", "set").alias("root"), "doc_id")
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(least, "root").select("set", "component_id")
