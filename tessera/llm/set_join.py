@@ -7,8 +7,9 @@ Documents with the same set are one class from the start; classes are compared a
    completely in at least one bucket: a tile holds the sets that agree in one bucket of one
    band. No similar pair is without a common tile, and unlike a single shingle, a whole bucket
    is rarely shared by chance.
-2. Bitmaps. Each set has a bitmap of hashed parities. Bits in which two bitmaps differ are
-   shingles in which the sets differ, which bounds their overlap from above.
+2. Bitmaps. Each set has a bitmap of hashed parities, twice as many bits as shingles. Bits in
+   which two bitmaps differ are shingles in which the sets differ, which bounds their overlap
+   from above.
 3. Sorted arrays. What the bound leaves is intersected exactly.
 
 Groups are found without listing their pairs. First every set is compared with the most similar
@@ -40,7 +41,6 @@ from tessera.sources.tables import read_table
 
 BAND_RATIO = 1.3
 SPARE_BUCKETS = 2
-BITMAP_WORDS = 16
 BLOCK_SETS = 2048
 
 
@@ -176,43 +176,64 @@ def shared_tiles(docs: DataFrame, like: Similarity) -> DataFrame:
     return stored(parts.mapInArrow(shared, "tile long, set long, lead long"))
 
 
-def signatures(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
-    """``set, n, bits, shingles`` of the ``chosen`` sets (doc_id, set), from one document each."""
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the shingles that hash to each bit. Its length is a power of two, so a longer
+    one folds into a shorter one."""
+    size = 1 << max(int(2 * len(shingles) - 1).bit_length() - 6, 2)
+    bits = np.zeros(size, np.uint64)
+    np.bitwise_xor.at(bits, (shingles >> np.uint64(6)) & np.uint64(size - 1), np.uint64(1) << (shingles & np.uint64(63)))
+    return bits
+
+
+def fold(bits: np.ndarray, size: int) -> np.ndarray:
+    """The bitmap of the same set with ``size`` words."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
+
+
+def set_data(docs: DataFrame, first: DataFrame, sets: DataFrame, width: int, bitmaps: bool) -> DataFrame:
+    """``set, n, data`` of the chosen ``sets``: their bitmaps, or else their sorted shingles.
+
+    ``first`` names one document of each set, and only those texts are read."""
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, data, bounds in pieces(batch.column(1)):
-                sets = shingle_sets(data, bounds, width)
-                good = np.flatnonzero(sets.id == batch.column(0)[lo:hi].to_numpy())
-                bits = np.zeros((len(sets.id), BITMAP_WORDS), np.uint64)
-                np.bitwise_xor.at(bits, (sets.text, (sets.shingles >> np.uint64(6)) % np.uint64(BITMAP_WORDS)), np.uint64(1) << (sets.shingles & np.uint64(63)))
-                yield pa.RecordBatch.from_pydict({
-                    "set": sets.id[good], "n": np.diff(sets.first)[good], "bits": pa.array(list(bits[good].astype(np.int64)), pa.list_(pa.int64())),
-                    "shingles": pa.array([sets.shingles[sets.first[i]:sets.first[i + 1]].tobytes() for i in good], pa.binary())})
-    rows = docs.select("doc_id", "text").join(joinable(chosen), "doc_id").select("set", "text")
-    return stored(rows.mapInArrow(sign, "set long, n long, bits array<long>, shingles binary").dropDuplicates(["set"]))
+                found = shingle_sets(data, bounds, width)
+                good = np.flatnonzero(found.id == batch.column(0)[lo:hi].to_numpy())
+                parts = (found.shingles[found.first[i]:found.first[i + 1]] for i in good)
+                yield pa.RecordBatch.from_pydict({"set": found.id[good], "n": np.diff(found.first)[good],
+                                                  "data": pa.array([(bitmap(x) if bitmaps else x).tobytes() for x in parts], pa.binary())})
+    chosen = joinable(first.join(sets.select("set").distinct(), "set"))
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("set", "text")
+    return stored(rows.mapInArrow(collect, "set long, n long, data binary").dropDuplicates(["set"]))
 
 
-def near_pairs(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+def _with_data(pairs: DataFrame, data: DataFrame) -> DataFrame:
+    side = lambda s: data.select(F.col("set").alias(s), F.col("n").alias(f"n_{s}"), F.col("data").alias(f"data_{s}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").withColumn("total", F.col("n_a") + F.col("n_b"))
+
+
+def near_pairs(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) that bitmaps don't rule out, with the bits that ``differ``."""
-    side = lambda s: signed.select(F.col("set").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("n", "bits")])
-    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    near = pairs.distinct().join(side("a"), "a").join(side("b"), "b").withColumn("differ", differ)
-    return near.filter((100 + percent) * F.col("differ") <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b", "differ")
+    @F.arrow_udf("long")
+    def differ(a: pa.Array, b: pa.Array) -> pa.Array:
+        sides = ([np.frombuffer(x.as_py(), np.uint64) for x in side] for side in (a, b))
+        shared = ((x, y, min(len(x), len(y))) for x, y in zip(*sides, strict=True))
+        return pa.array([int(np.bitwise_count(fold(x, n) ^ fold(y, n)).sum()) for x, y, n in shared], pa.int64())
+    near = _with_data(pairs.distinct(), bitmaps).select("a", "b", "total", differ("data_a", "data_b").alias("differ"))
+    return stored(near.filter((100 + percent) * F.col("differ") <= (100 - percent) * F.col("total")).select("a", "b", "differ"))
 
 
-def linked(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+def linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets overlap enough."""
     @F.arrow_udf("long")
     def overlap(a: pa.Array, b: pa.Array) -> pa.Array:
         sets = ((np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)) for x, y in zip(a, b, strict=True))
         return pa.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in sets], pa.int64())
-    side = lambda s: signed.select(F.col("set").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("n", "shingles")])
-    exact = stored(pairs.select("a", "b")).join(side("a"), "a").join(side("b"), "b")
-    exact = exact.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), overlap("shingles_a", "shingles_b").alias("both"))
+    exact = _with_data(pairs, shingles).select("a", "b", "total", overlap("data_a", "data_b").alias("both"))
     return stored(exact.filter(100 * F.col("both") >= percent * (F.col("total") - F.col("both"))).select("a", "b"))
 
 
-def unsettled_pairs(tiles: DataFrame, roots: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+def unsettled_pairs(tiles: DataFrame, roots: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     """``a, b, differ``: sets that share a tile, are in different groups and pass the bitmap bound.
 
     Tiles of two are left out, as every set has met its tiles' leads. A tile of many sets is cut
@@ -221,7 +242,7 @@ def unsettled_pairs(tiles: DataFrame, roots: DataFrame, signed: DataFrame, perce
     open_tiles = grouped.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
     open_tiles = open_tiles.filter("low <> high and n > 2").select("tile", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
     rows = grouped.join(open_tiles, "tile").withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
-    rows = rows.join(signed.select("set", "n", "bits"), "set")
+    rows = rows.join(bitmaps.select("set", "n", F.col("data").alias("bits")), "set")
     cells = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(
         F.least("block", j).alias("i"), F.greatest("block", j).alias("j"))))
     rows = rows.select("tile", "block", "set", "root", "n", "bits", cells.alias("cell")).select(
@@ -231,9 +252,12 @@ def unsettled_pairs(tiles: DataFrame, roots: DataFrame, signed: DataFrame, perce
     def compare(cell: dict[str, np.ndarray]) -> list[np.ndarray]:
         found = []
         rights = np.flatnonzero(~cell["left"] | cell["alone"])
+        maps = [np.frombuffer(b, np.uint64) for b in cell["bits"]]
+        size = min(map(len, maps))
+        bits = np.stack([fold(b, size) for b in maps])
         for x in np.flatnonzero(cell["left"]):
             y = rights[(cell["root"][rights] != cell["root"][x]) & ((rights > x) | ~cell["alone"][x])]
-            differ = np.bitwise_count(cell["bits"][y] ^ cell["bits"][x]).sum(axis=1, dtype=np.int64)
+            differ = np.bitwise_count(bits[y] ^ bits[x]).sum(axis=1, dtype=np.int64)
             near = (100 + percent) * differ <= (100 - percent) * (cell["n"][y] + cell["n"][x])
             y = y[near]
             found.append(np.stack([np.minimum(cell["set"][x], cell["set"][y]), np.maximum(cell["set"][x], cell["set"][y]), differ[near]]))
@@ -248,8 +272,7 @@ def unsettled_pairs(tiles: DataFrame, roots: DataFrame, signed: DataFrame, perce
         for batch in batches:
             if not len(batch):
                 continue
-            now = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "left", "alone", "set", "root", "n")}
-            now["bits"] = batch.column("bits").flatten().to_numpy().reshape(-1, BITMAP_WORDS)
+            now = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "left", "alone", "set", "root", "n", "bits")}
             held = {c: np.concatenate([held[c], v]) for c, v in now.items()} if held else now
             edges = [0, *(np.flatnonzero(np.diff(held["cell"])) + 1).tolist()]
             for lo, hi in zip(edges, edges[1:], strict=False):
@@ -265,21 +288,25 @@ def similar_groups(docs: DataFrame, like: Similarity) -> DataFrame:
     members = stored(document_sets(docs, like.width))
     tiles = shared_tiles(docs, like)
     first = members.filter("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    chosen = first.join(tiles.select("set").distinct(), "set")
-    signed = signatures(docs, chosen, like.width)
-    leads = stored(near_pairs(tiles.filter("set <> lead").select(F.col("lead").alias("a"), F.col("set").alias("b")), signed, like.percent))
-    links = linked(leads.groupBy("b").agg(F.min_by("a", F.struct("differ", "a")).alias("a")), signed, like.percent)
+    bitmaps = set_data(docs, first, tiles, like.width, bitmaps=True)
+    ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("set"))
+    leads = near_pairs(tiles.filter("set <> lead").select(F.col("lead").alias("a"), F.col("set").alias("b")), bitmaps, like.percent)
+    best = stored(leads.groupBy("b").agg(F.min_by("a", F.struct("differ", "a")).alias("a")))
+    links = linked(best, set_data(docs, first, ends(best), like.width, bitmaps=False), like.percent)
     roots = components(links)
-    rest = stored(unsettled_pairs(tiles, roots, signed, like.percent).union(leads).distinct())
-    for only_best in (True, False):
+
+    def apart(pairs: DataFrame) -> DataFrame:
+        """The pairs whose sets are in different groups, with those groups as x and y."""
         group = lambda s: roots.select(F.col("node").alias(s), F.col("root").alias(f"root_{s}"))
-        apart = rest.join(group("a"), "a", "left").join(group("b"), "b", "left").select(
-            "a", "b", "differ", F.coalesce("root_a", "a").alias("x"), F.coalesce("root_b", "b").alias("y")).filter("x <> y")
-        if only_best:
-            apart = apart.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(
-                F.min(F.struct("differ", "a", "b")).alias("best")).select("best.a", "best.b")
-        links = links.unionByName(linked(apart, signed, like.percent))
-        roots = components(links)
+        x, y = F.coalesce("root_a", "a"), F.coalesce("root_b", "b")
+        return pairs.join(group("a"), "a", "left").join(group("b"), "b", "left").filter(x != y).select(
+            "a", "b", "differ", F.least(x, y).alias("x"), F.greatest(x, y).alias("y"))
+    rest = stored(apart(unsettled_pairs(tiles, roots, bitmaps, like.percent).union(leads).distinct()))
+    shingles = set_data(docs, first, ends(rest), like.width, bitmaps=False)
+    closest = rest.groupBy("x", "y").agg(F.min(F.struct("differ", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+    links = links.unionByName(linked(closest, shingles, like.percent))
+    roots = components(links)
+    roots = components(links.unionByName(linked(apart(rest.select("a", "b", "differ")).select("a", "b"), shingles, like.percent)))
     grouped = first.join(roots, F.col("set") == F.col("node"), "left").select("set", F.coalesce("root", "set").alias("root"), "doc_id")
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(least, "root").select("set", "component_id")
