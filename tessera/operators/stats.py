@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import number_within
+from tessera.operators.ordering import cumulative_within
 
 
 def exact_medians(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
@@ -25,10 +25,12 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str, out: str = "me
         vals = vals.withColumn("__g", F.lit(0))
         keys = ["__g"]
     counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    ranked = number_within(vals, keys, [F.col("__v").asc()], out="__p")
-    middle = (ranked.join(counts, keys, "inner")
-              .where((F.col("__p") == F.floor((F.col("__n") + 1) / 2)) | (F.col("__p") == F.floor(F.col("__n") / 2) + 1)))
-    res = middle.groupBy(*keys).agg(F.avg("__v").alias(out))
+    # Equal values are counted first, so a value that most rows hold is one row from here on.
+    counted = vals.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__times"))
+    ranked = cumulative_within(counted, keys, [F.col("__v").asc()], sums={"__upto": "__times"}, count=None).join(counts, keys, "inner")
+    holds = lambda place: ((F.col("__upto") >= place) & (F.col("__upto") - F.col("__times") < place)).cast("int")
+    both = holds(F.floor((F.col("__n") + 1) / 2)) + holds(F.floor(F.col("__n") / 2) + 1)
+    res = ranked.withColumn("__m", both).where("__m > 0").groupBy(*keys).agg((F.sum(F.col("__v") * F.col("__m")) / 2).alias(out))
     return res.drop("__g") if "__g" in keys else res
 
 

@@ -2,7 +2,7 @@
 
 Each public function takes ``(spark, folder)`` and returns a lazy DataFrame; ``*_SQL``
 constants state the same results in plain SQL over the tables (used by the tests).
-Jobs with side effects (``close_auction``, ``intake_bids``) take an output folder.
+Jobs that leave tables behind take the place to write to; it must not exist yet.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tessera.operators import auction as ops
 from tessera.operators import maintenance
-from tessera.sources.tables import Tables
+from tessera.session import cut_lineage, scratch_dir
+from tessera.sources.tables import Tables, save_table
 
 
-def buyer_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """Invoice per buyer of stored sold lots (no settlement step)."""
+def buyer_invoices(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Invoice per buyer of stored sold lots (no settlement step), written to ``out``."""
     t = Tables(spark, folder)
-    return ops.buyer_invoices(t.lots, t.members, t.commissions)
+    return save_table(ops.buyer_invoices(t.lots, t.members, t.commissions), out or scratch_dir(spark, "buyer-invoices"))
 
 
 BUYER_INVOICES_SQL = """
@@ -35,10 +36,10 @@ LEFT JOIN commissions c ON c.id = m.buy_commission_id
 """
 
 
-def seller_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """Invoice per seller of stored sold lots, less the seller's commission."""
+def seller_invoices(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Invoice per seller of stored sold lots, less the seller's commission, written to ``out``."""
     t = Tables(spark, folder)
-    return ops.seller_invoices(t.lots, t.members, t.commissions)
+    return save_table(ops.seller_invoices(t.lots, t.members, t.commissions), out or scratch_dir(spark, "seller-invoices"))
 
 
 SELLER_INVOICES_SQL = """
@@ -105,9 +106,16 @@ FROM p
 """
 
 
-def bid_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """The accepted bid history of a batch of attempts."""
-    return ops.accepted_bids(validate_bids(spark, folder))
+def bid_intake(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Take the bid log as incoming attempts; returns the accepted bid history.
+
+    Writes accepted attempts to ``bids_history`` and rejected ones with their status to
+    ``bids_quarantine`` below ``out_folder``, by default a new folder in shared scratch
+    storage. Repeated deliveries of an id are judged once."""
+    out = out_folder or scratch_dir(spark, "bid-intake")
+    validated = cut_lineage(validate_bids(spark, folder))
+    ops.rejected_bids(validated).write.parquet(f"{out}/bids_quarantine")
+    return save_table(ops.accepted_bids(validated), f"{out}/bids_history")
 
 
 BID_INTAKE_SQL = f"""
@@ -115,23 +123,10 @@ SELECT id, item_id, who_try_to_buy, bid, created_at FROM ({VALIDATE_BIDS_SQL}) v
 """
 
 
-def intake_bids(spark: SparkSession, folder: str, out_folder: str) -> dict[str, int]:
-    """Write accepted attempts as the new bid history and rejected ones to a quarantine.
-
-    Repeated deliveries of an id are judged once. Returns the row counts written.
-    """
-    validated = validate_bids(spark, folder).persist()
-    ops.accepted_bids(validated).write.mode("overwrite").parquet(f"{out_folder}/bids_history")
-    ops.rejected_bids(validated).write.mode("overwrite").parquet(f"{out_folder}/bids_quarantine")
-    counts = {r["status"]: r["n"] for r in validated.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    validated.unpersist()
-    return counts
-
-
-def settle_lots(spark: SparkSession, folder: str) -> DataFrame:
-    """Settlement of active lots against every stored bid."""
+def settle_lots(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Settlement of active lots against every stored bid; the new lots table goes to ``out``."""
     t = Tables(spark, folder)
-    return ops.settle_lots(t.lots, t.bids).select("id", "is_active", "winner_id", "hammer_price")
+    return save_table(ops.settle_lots(t.lots, t.bids), out or scratch_dir(spark, "lots-settled")).select("id", "is_active", "winner_id", "hammer_price")
 
 
 SETTLE_LOTS_SQL = f"""
@@ -147,41 +142,21 @@ FROM lots l LEFT JOIN lb ON lb.item_id = l.id
 """
 
 
-def auction_close(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate all bids, settle active lots on accepted bids, invoice buyers and sellers."""
-    t = Tables(spark, folder)
-    validated = ops.validate_bids(t.bids, t.lots, t.members)
-    settled = ops.settle_lots(t.lots, ops.accepted_bids(validated))
-    buyers = ops.buyer_invoices(settled, t.members, t.commissions).select(
-        F.lit("buyer").alias("party_role"), F.col("buyer_id").alias("party_id"), "to_pay", "lines_json", "is_paid")
-    sellers = ops.seller_invoices(settled, t.members, t.commissions).select(
-        F.lit("seller").alias("party_role"), F.col("seller_id").alias("party_id"), "to_pay", "lines_json", "is_paid")
-    return buyers.unionByName(sellers)
-
-
-def close_auction(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
-    """The auction close as a job: writes the validated bids, the settled lots snapshot and
-    both invoice tables below ``out_folder``, then returns the invoices read back.
-
-    The settled snapshot is written once and both invoice runs read it, so the bid
-    validation and settlement shuffles run a single time.
-    """
+def auction_close(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Validate all bids, settle active lots on accepted bids, invoice buyers and sellers.
+
+    Writes ``validated_bids``, ``lots_settled``, ``invoices_for_buyers`` and
+    ``invoices_for_sellers`` below ``out_folder``, by default a new folder in shared scratch
+    storage, and returns all invoices. Each table is made once and read by the next step."""
     t = Tables(spark, folder)
-    validated = ops.validate_bids(t.bids, t.lots, t.members)
-    validated.write.mode("overwrite").parquet(f"{out_folder}/validated_bids")
-    validated = spark.read.parquet(f"{out_folder}/validated_bids")
-    settled = ops.settle_lots(t.lots, ops.accepted_bids(validated))
-    settled.write.mode("overwrite").parquet(f"{out_folder}/lots_settled")
-    settled = spark.read.parquet(f"{out_folder}/lots_settled")
-    ops.buyer_invoices(settled, t.members, t.commissions).write.mode("overwrite").parquet(
-        f"{out_folder}/invoices_for_buyers")
-    ops.seller_invoices(settled, t.members, t.commissions).write.mode("overwrite").parquet(
-        f"{out_folder}/invoices_for_sellers")
-    b = spark.read.parquet(f"{out_folder}/invoices_for_buyers")
-    s = spark.read.parquet(f"{out_folder}/invoices_for_sellers")
-    return (b.select(F.lit("buyer").alias("party_role"), F.col("buyer_id").alias("party_id"), "to_pay", "lines_json", "is_paid")
-            .unionByName(s.select(F.lit("seller").alias("party_role"), F.col("seller_id").alias("party_id"),
-                                  "to_pay", "lines_json", "is_paid")))
+    out = out_folder or scratch_dir(spark, "auction-close")
+    validated = save_table(ops.validate_bids(t.bids, t.lots, t.members), f"{out}/validated_bids")
+    settled = save_table(ops.settle_lots(t.lots, ops.accepted_bids(validated)), f"{out}/lots_settled")
+    buyers = save_table(ops.buyer_invoices(settled, t.members, t.commissions), f"{out}/invoices_for_buyers")
+    sellers = save_table(ops.seller_invoices(settled, t.members, t.commissions), f"{out}/invoices_for_sellers")
+    return (buyers.select(F.lit("buyer").alias("party_role"), F.col("buyer_id").alias("party_id"), "to_pay", "lines_json", "is_paid")
+            .unionByName(sellers.select(F.lit("seller").alias("party_role"), F.col("seller_id").alias("party_id"),
+                                        "to_pay", "lines_json", "is_paid")))
 
 
 AUCTION_CLOSE_SQL = f"""

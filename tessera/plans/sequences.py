@@ -83,7 +83,7 @@ def write_gesture_journal(spark: SparkSession, folder: str, out_folder: str) ->
     """
     j = gesture_journal(spark, folder)
     (j.repartitionByRange("user_id", "seq").sortWithinPartitions("user_id", "seq")
-     .select(F.col("label").alias("value")).write.mode("overwrite").text(out_folder))
+     .select(F.col("label").alias("value")).write.text(out_folder))
     return j
 
 

@@ -23,6 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new ``path`` and return the table read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, folder).lots`` reads ``lots.parquet`` on first use."""
 

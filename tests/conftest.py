@@ -35,7 +35,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
-
-
-def table_folder(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -58,15 +58,17 @@ def test_tutor_features_are_fitted_on_training_rows_only(spark):
     rows = _made_up_tutors(spark)
     train = rows.where(F.col("choose").isNotNull())
     feats = tutors.build_tutor_features(train, rows)
-    assert set(feats.columns) == {"Id", "choose", *tutors.feature_names()}
-    assert not set(tutors.DROPPED) & set(feats.columns)
+    kept = [c for c in feats.columns if c not in ("Id", "choose")]
+    assert feats.columns[:2] == ["Id", "choose"] and kept and set(kept) <= set(tutors.feature_names())
+    alike = train.selectExpr("Id", "1.0 AS constant", "age", "2 * age + 1 AS twice", "lesson_price")
+    assert tutors.independent_columns(alike, ["constant", "age", "twice", "lesson_price"]) == ["age", "lesson_price"]
     # Relabelling the rows to predict must not move any feature.
     shifted = rows.withColumn("mean_exam_points", F.when(F.col("choose").isNull(), F.lit(99.0))
                               .otherwise(F.col("mean_exam_points")))
     a = tutors.build_tutor_features(train, rows).where(F.col("choose").isNotNull()).orderBy("Id").collect()
     b = tutors.build_tutor_features(train, shifted).where(F.col("choose").isNotNull()).orderBy("Id").collect()
     assert a == b
-    means = tutors.build_tutor_features(train, train).agg(*[F.avg(c) for c in tutors.feature_names()]).first()
+    means = tutors.build_tutor_features(train, train).agg(*[F.avg(c) for c in kept]).first()
     assert all(abs(m) < 1e-6 for m in means)
 
 

@@ -6,8 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import table_folder
-from oracle import assert_same, duck
+from oracle import assert_same, data_dir, duck
 from tessera.plans import auction, credit, housing, retail, sequences
 
 PAIRS = [
@@ -88,7 +87,7 @@ FOLDERS = ("sf0.001", "odd")
 
 @pytest.fixture(scope="module", params=FOLDERS)
 def folder(request):
-    path = table_folder(request.param)
+    path = data_dir(request.param)
     return path, duck(path)
 
 
