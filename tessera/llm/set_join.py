@@ -7,14 +7,14 @@ Documents with the same set are one class from the start; classes are compared a
    completely in at least one bucket: a tile holds the sets that agree in one bucket of one
    band. No similar pair is without a common tile, and unlike a single shingle, a whole bucket
    is rarely shared by chance.
-2. Bitmaps. Each set has a bitmap of hashed parities, twice as many bits as shingles. Bits in
-   which two bitmaps differ are shingles in which the sets differ, which bounds their overlap
+2. Bitmaps. Each set has a bitmap of hashed parities, four times as many bits as shingles. Bits
+   in which two bitmaps differ are shingles in which the sets differ, which bounds their overlap
    from above.
 3. Sorted arrays. What the bound leaves is intersected exactly.
 
 Groups are found without listing their pairs. First every set is compared with the most similar
-of the sets that lead its tiles, which joins nearly all of a large group of copies; then only
-sets of a tile that are still in different groups are compared, large tiles in blocks that go
+of the sets that lead its tiles, then with those leads that are still in another group, which
+joins nearly all of a large group of copies; then only sets of a tile that are still in different groups are compared, large tiles in blocks that go
 to different tasks, and the most similar pair of two groups before the others. No link between
 groups is missed, and nothing is capped.
 
@@ -179,7 +179,7 @@ def shared_tiles(docs: DataFrame, like: Similarity) -> DataFrame:
 def bitmap(shingles: np.ndarray) -> np.ndarray:
     """Parity of the shingles that hash to each bit. Its length is a power of two, so a longer
     one folds into a shorter one."""
-    size = 1 << max(int(2 * len(shingles) - 1).bit_length() - 6, 2)
+    size = 1 << max(int(4 * len(shingles) - 1).bit_length() - 6, 4)
     bits = np.zeros(size, np.uint64)
     np.bitwise_xor.at(bits, (shingles >> np.uint64(6)) & np.uint64(size - 1), np.uint64(1) << (shingles & np.uint64(63)))
     return bits
@@ -301,7 +301,11 @@ def similar_groups(docs: DataFrame, like: Similarity) -> DataFrame:
         x, y = F.coalesce("root_a", "a"), F.coalesce("root_b", "b")
         return pairs.join(group("a"), "a", "left").join(group("b"), "b", "left").filter(x != y).select(
             "a", "b", "differ", F.least(x, y).alias("x"), F.greatest(x, y).alias("y"))
-    rest = stored(apart(unsettled_pairs(tiles, roots, bitmaps, like.percent).union(leads).distinct()))
+    # The other leads join what the most similar one did not, and leave fewer groups to compare.
+    others = stored(apart(leads))
+    links = links.unionByName(linked(others, set_data(docs, first, ends(others), like.width, bitmaps=False), like.percent))
+    roots = components(links)
+    rest = stored(apart(unsettled_pairs(tiles, roots, bitmaps, like.percent).distinct()))
     shingles = set_data(docs, first, ends(rest), like.width, bitmaps=False)
     closest = rest.groupBy("x", "y").agg(F.min(F.struct("differ", "a", "b")).alias("pair")).select("pair.a", "pair.b")
     links = links.unionByName(linked(closest, shingles, like.percent))
