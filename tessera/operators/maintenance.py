@@ -12,7 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import save_table
+
 LOT_STATES = ("active", "sold", "unsold", "cancel")
+OPENING_STATE = {"is_active": "active", "winner_id": 1, "hammer_price": 0}
 
 
 def _blank(c: str) -> F.Column:
@@ -55,11 +58,10 @@ def register_members(requests: DataFrame) -> DataFrame:
     return out.drop("__pre", "__key", "__first")
 
 
-def lot_listing_status(requests: DataFrame, members: DataFrame, auctions: DataFrame,
-                       catalogs: DataFrame) -> DataFrame:
-    """Judge new lot listings: every reference must resolve and the grades be in range.
+def judge_lots(requests: DataFrame, members: DataFrame, auctions: DataFrame, catalogs: DataFrame) -> DataFrame:
+    """The requests with their ``status``: every reference must resolve and the grades be in range.
 
-    Accepted listings open as ``active`` with winner 1 and price 0.00.
+    Accepted listings open as ``active`` with winner 1 and price 0.00; the others keep their values.
     """
     m = members.select(F.col("id").alias("__m"))
     a = auctions.select(F.col("id").alias("__a"))
@@ -73,22 +75,9 @@ def lot_listing_status(requests: DataFrame, members: DataFrame, auctions: DataFr
               .when(~F.coalesce(F.col("item_condition").between(1, 5), F.lit(False)), F.lit("invalid condition"))
               .when(~F.coalesce(F.col("restriction_id").between(1, 3), F.lit(False)), F.lit("invalid restriction"))
               .otherwise(F.lit("ok")))
-    ok = F.col("status") == "ok"
-    return (j.withColumn("status", status)
-            .select("id", "status",
-                    F.when(ok, F.lit("active")).alias("is_active"),
-                    F.when(ok, F.lit(1).cast("long")).alias("winner_id"),
-                    F.when(ok, F.lit(0).cast("decimal(11,2)")).alias("hammer_price")))
-
-
-def add_lots(lots: DataFrame, requests: DataFrame, members: DataFrame, auctions: DataFrame,
-             catalogs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append accepted listings to the lots table; return (new lots, rejected requests)."""
-    judged = lot_listing_status(requests, members, auctions, catalogs)
-    accepted = (requests.drop("is_active", "winner_id", "hammer_price")
-                .join(judged.where(F.col("status") == "ok"), "id", "inner").drop("status")
-                .select(*lots.columns))
-    return lots.unionByName(accepted), judged.where(F.col("status") != "ok").select("id", "status")
+    opened = {c: F.when(F.col("status") == "ok", F.lit(v).cast(requests.schema[c].dataType)).otherwise(F.col(c))
+              for c, v in OPENING_STATE.items()}
+    return j.withColumn("status", status).withColumns(opened).select(*requests.columns, "status")
 
 
 def patch_rows(current: DataFrame, changes: DataFrame, key: str, fields: Sequence[str],
@@ -193,3 +182,11 @@ def typed_columns(raw: DataFrame, schema: Sequence[tuple[str, str]],
             val = F.coalesce(val, F.lit(defaults[name]).cast(dtype))
         out.append(val.alias(name))
     return raw.select(*out, bad.alias("__bad_fields"))
+
+
+def load_text(raw: DataFrame, schema: Sequence[tuple[str, str]], defaults: dict[str, object], out: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``raw`` text as a typed table ``rows`` below ``out``, and to ``report`` how many rows there
+    are and how many held text that does not parse. Returns both tables."""
+    typed = save_table(typed_columns(raw, schema, defaults), f"{out}/typed")
+    report = typed.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("__bad_fields") > 0).alias("n_unparsable"))
+    return save_table(typed.drop("__bad_fields"), f"{out}/rows"), save_table(report, f"{out}/report")

@@ -382,15 +382,30 @@ def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.audit_auction(t)
 
 
-def member_registration(spark: SparkSession, folder: str) -> DataFrame:
-    """Status of every member row taken as a registration request."""
-    return maintenance.register_members(Tables(spark, folder).members).select("id", "e_mail_key", "status")
+def member_registration(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Status of every member row taken as a registration request.
 
+    Writes accepted users with their profiles to ``members_accepted`` and the others with their
+    status to ``members_quarantine`` below ``out_folder``, by default a new folder in shared
+    scratch storage."""
+    out = out_folder or scratch_dir(spark, "registration")
+    judged = cut_lineage(maintenance.register_members(Tables(spark, folder).members))
+    judged.where("status = 'ok'").drop("status").write.parquet(f"{out}/members_accepted")
+    judged.where("status <> 'ok'").write.parquet(f"{out}/members_quarantine")
+    return judged.select("id", "e_mail_key", "status")
 
-def lot_listing_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Status of every lots row taken as a new listing request."""
+
+def lot_listing_intake(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Status of every lots row taken as a new listing request.
+
+    Appends the accepted lots to the table ``lots`` below ``out_folder``, by default a new folder
+    in shared scratch storage, and writes the others with their status to ``lots_rejected``."""
     t = Tables(spark, folder)
-    return maintenance.lot_listing_status(t.lots, t.members, t.auctions, t.catalogs)
+    out = out_folder or scratch_dir(spark, "listing-intake")
+    judged = save_table(maintenance.judge_lots(t.lots, t.members, t.auctions, t.catalogs), f"{out}/lots_judged")
+    judged.where("status = 'ok'").drop("status").write.mode("append").parquet(f"{out}/lots")
+    judged.where("status <> 'ok'").select("id", "status").write.parquet(f"{out}/lots_rejected")
+    return judged.select("id", "status", *[F.when(F.col("status") == "ok", F.col(c)).alias(c) for c in maintenance.OPENING_STATE])
 
 
 MEMBER_REGISTRATION_SQL = """

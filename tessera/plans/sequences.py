@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import sequences as seq
+from tessera.session import cut_lineage, scratch_dir
+from tessera.sources.files import write_text
 from tessera.sources.tables import Tables
 
 NO_DETECTION = "error"
@@ -62,11 +64,16 @@ SELECT user_id, n, seq, 'palm_purchase___' || n || '.png' AS capture FROM t
 """
 
 
-def gesture_journal(spark: SparkSession, folder: str) -> DataFrame:
-    """The label-change journal with numbered captures on the trigger label."""
+def gesture_journal(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The label-change journal with numbered captures on the trigger label.
+
+    Its labels are also written as UTF-8 text to ``out``, by default a new folder in shared scratch
+    storage: one a line, ordered by session and seq when the part files are read in name order."""
     e = label_change_entries(frames(spark, folder))
-    return seq.journal(e, "user_id", "event_type", TRIGGER).select(
-        "user_id", F.col("seq").cast("int"), F.col("event_type").alias("label"), "ts", "capture")
+    journal = cut_lineage(seq.journal(e, "user_id", "event_type", TRIGGER).select(
+        "user_id", F.col("seq").cast("int"), F.col("event_type").alias("label"), "ts", "capture"))
+    write_text(journal, out or scratch_dir(spark, "journal"), "label", ["user_id", "seq"])
+    return journal
 
 
 GESTURE_JOURNAL_SQL = f"""
@@ -75,18 +82,6 @@ SELECT e.user_id, e.seq, e.label, e.ts, t.capture FROM e LEFT JOIN t ON t.user_i
 """
 
 
-def write_gesture_journal(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
-    """Write the journal as UTF-8 text, one label per line, ordered by session and seq.
-
-    Files are range-partitioned on (session, seq) and sorted within each file, so reading
-    the part files in name order gives the journal in order.
-    """
-    j = gesture_journal(spark, folder)
-    (j.repartitionByRange("user_id", "seq").sortWithinPartitions("user_id", "seq")
-     .select(F.col("label").alias("value")).write.text(out_folder))
-    return j
-
-
 def format_prompts(spark: SparkSession, folder: str) -> DataFrame:
     c = Tables(spark, folder).conversations.dropDuplicates()
     return seq.format_prompts(c).select("conv_id", "turn", "tokens", "bucket", "prompt")

@@ -9,7 +9,9 @@ from oracle import assert_same, data_dir, duck
 from pyspark.sql import functions as F
 
 from tessera.operators.stats import exact_medians
-from tessera.plans import auction
+from tessera.operators.maintenance import load_text
+from tessera.plans import auction, sequences
+from tessera.plans.credit_models import mixed_scores
 from tessera.plans.housing_models import FEATURES, build_listing_features
 from tessera.sources.files import read_csv, write_csv
 from tessera.sources.tables import read_table
@@ -53,6 +55,43 @@ def test_bid_intake_writes_history_and_quarantine(spark, open_auction, tmp_path)
     assert {r["id"] for r in refused.collect()} == {r["id"] for r in attempts} - accepted
 
 
+def test_registration_writes_members_and_quarantine(spark, tmp_path):
+    judged = auction.member_registration(spark, data_dir("odd"), f"{tmp_path}/out")
+    taken, refused = (spark.read.parquet(f"{tmp_path}/out/{n}") for n in ("members_accepted", "members_quarantine"))
+    assert taken.count() == judged.filter("status = 'ok'").count() > 0
+    assert taken.filter("buy_commission_id is null or sell_commission_id is null").isEmpty()
+    assert_same(refused.select("id", "status"), duck(data_dir("odd")), f"SELECT id, status FROM ({auction.MEMBER_REGISTRATION_SQL}) WHERE status <> 'ok'")
+
+
+def test_listing_intake_appends_lots_and_reports_the_rest(spark, tmp_path):
+    judged = auction.lot_listing_intake(spark, data_dir("odd"), f"{tmp_path}/out")
+    lots, refused = (spark.read.parquet(f"{tmp_path}/out/{n}") for n in ("lots", "lots_rejected"))
+    assert lots.columns == read_table(spark, data_dir("odd"), "lots").columns
+    assert lots.count() == lots.filter("is_active = 'active' and winner_id = 1 and hammer_price = 0").count() > 0
+    assert lots.count() + refused.count() == judged.count()
+
+
+def test_journal_is_written_in_order(spark, tmp_path):
+    journal = sequences.gesture_journal(spark, data_dir("sf0.001"), f"{tmp_path}/journal")
+    lines = [line for part in sorted((tmp_path / "journal").glob("part-*")) for line in part.read_text(encoding="utf-8").splitlines()]
+    assert lines == [r["label"] for r in journal.orderBy("user_id", "seq").collect()]
+
+
+def test_loading_text_counts_rows_that_do_not_parse(spark, tmp_path):
+    raw = spark.createDataFrame([("1", "7"), ("x", ""), ("3", None), ("y", "z")], "id string, n string")
+    rows, report = load_text(raw, [("id", "bigint"), ("n", "int")], {"n": 1}, f"{tmp_path}/load")
+    assert sorted(map(tuple, rows.collect()), key=str) == [(1, 7), (3, 1), (None, 1), (None, 1)]
+    assert tuple(report.first()) == (4, 2)
+
+
+def test_mixed_scores_are_written_as_a_file(spark, tmp_path):
+    aligned = spark.createDataFrame([(1, 0.1, 0.2, 0.3, 0.4), (2, 0.1, None, 0.3, None), (3, 0.1, None, None, None)],
+                                    "application_number long, base double, profile double, bureau double, history double")
+    mixed = mixed_scores(aligned, f"{tmp_path}/scores")
+    written = read_csv(spark, f"{tmp_path}/scores", "APPLICATION_NUMBER long, TARGET double")
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, mixed.collect())) == [(1, 0.2), (2, 0.3), (3, 0.1)]
+
+
 def test_csv_keeps_empty_strings_apart_from_nulls(spark, tmp_path):
     rows = [(1, ""), (2, None), (3, " a,\"b\"\nc "), (4, '""')]
     write_csv(spark.createDataFrame(rows, "id int, text string"), f"{tmp_path}/t")
