@@ -12,7 +12,7 @@ same ``row_number`` without that bottleneck:
 4. a running sum over that summary gives each partition's offset for each key, which is
    joined back (summary-sized join) and added.
 
-Both branches read the same range exchange, which Spark reuses, so they see identical
+The numbered rows are materialised before they are summarised, so both branches see the same
 partitions. The helper never moves a whole key into one task or to the driver.
 """
 
@@ -22,56 +22,45 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import cut_lineage
+
 _PID = "__pid"
 _LOCAL = "__local"
 _OFFSET = "__offset"
 
 
-def _same_key(a, b) -> bool:
-    return all((x is None and y is None) or (x == y) for x, y in zip(a, b))
-
-
 def _local_running(keys: Sequence[str], sums: dict[str, str]):
-    """Running count (``_LOCAL``) and running sums per key inside one sorted partition."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key = None
-        carry = {name: 0 for name in [_LOCAL, *sums]}
-        for pdf in batches:
-            if pdf.empty:
+    """Running count (``_LOCAL``) and running sums per key inside one sorted partition. Rows pass
+    as Arrow columns, so every value stays as it is, NULLs beside 64-bit keys included."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, carry = None, {}
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
                 continue
-            pdf = pdf.reset_index(drop=True)
-            values = pd.DataFrame({_LOCAL: np.ones(len(pdf), dtype="int64")})
-            for name, src in sums.items():
-                values[name] = pdf[src].fillna(0)
-            if keys:
-                starts = pd.Series(False, index=pdf.index)
-                for k in keys:
-                    cur, prev = pdf[k], pdf[k].shift(1)
-                    starts |= ~((cur == prev) | (cur.isna() & prev.isna()))
-                first = tuple(None if pd.isna(v) else v for v in pdf.loc[0, list(keys)])
-                continues = last_key is not None and _same_key(first, last_key)
-                starts.iloc[0] = not continues
-                groups = starts.cumsum()
-                running = values.groupby(groups.values).cumsum()
-                if continues:
-                    in_first = (groups == groups.iloc[0]).to_numpy()
-                    for name in running.columns:
-                        running.loc[in_first, name] = running.loc[in_first, name] + carry[name]
-                last_key = tuple(None if pd.isna(v) else v for v in pdf.loc[len(pdf) - 1, list(keys)])
-            else:
-                running = values.cumsum()
-                for name in running.columns:
-                    running[name] = running[name] + carry[name]
-            for name in running.columns:
-                carry[name] = running[name].iloc[-1]
-            out = pdf.copy()
-            for name in running.columns:
-                out[name] = running[name].to_numpy()
-            yield out
+            starts = np.zeros(n, bool)
+            for k in keys:
+                codes = batch.column(k).dictionary_encode("encode").indices.to_numpy()
+                starts[1:] |= codes[1:] != codes[:-1]
+            values = {_LOCAL: np.ones(n, np.int64)}
+            for name, source in sums.items():
+                given = batch.column(source)
+                wide = pa.int64() if pa.types.is_integer(given.type) else pa.float64()
+                values[name] = given.cast(wide).fill_null(0).to_numpy(zero_copy_only=False)
+            group = np.cumsum(starts)
+            running = pd.DataFrame(values).groupby(group).cumsum()
+            if last == [batch.column(k)[0].as_py() for k in keys]:
+                for name, before in carry.items():
+                    running.loc[group == 0, name] += before
+            last = [batch.column(k)[n - 1].as_py() for k in keys]
+            carry = {name: running[name].iloc[-1] for name in running}
+            names = [*batch.schema.names, *running]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(running[name]) for name in running)], names)
 
     return run
 
@@ -96,7 +85,7 @@ def cumulative_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column
         src_type = df.schema[src].dataType
         extra.append(T.StructField(name, T.LongType() if isinstance(src_type, T.IntegralType) else T.DoubleType()))
     schema = T.StructType(sorted_df.schema.fields + extra)
-    running = sorted_df.mapInPandas(_local_running(keys, sums), schema)
+    running = cut_lineage(sorted_df.mapInArrow(_local_running(keys, sums), schema))
 
     totals = [F.max(_LOCAL).alias("__t" + _LOCAL)] + [F.max(c).alias("__t" + c) for c in sums]
     summary = running.groupBy(_PID, *keys).agg(*totals)

@@ -8,6 +8,7 @@ import pytest
 from oracle import assert_same, data_dir, duck
 from pyspark.sql import functions as F
 
+from tessera.operators.ordering import cumulative_within
 from tessera.operators.stats import exact_medians
 from tessera.operators.maintenance import load_text
 from tessera.plans import auction, sequences
@@ -112,3 +113,16 @@ def test_scored_listings_do_not_change_what_is_fitted(spark):
     features = lambda df: {r["id"]: r for r in build_listing_features(train, df).collect()}
     every, some = features(held), features(few)
     assert len(FEATURES) == len(set(FEATURES)) == 29 and some and all(every[i] == r for i, r in some.items())
+
+
+def test_numbering_keeps_large_keys_beside_nulls(spark):
+    big = (1 << 60) + 1
+    rows = [(k, i) for i in range(3000) for k in (None, big, big + 1)]
+    table = spark.createDataFrame(rows, "k long, v long").repartition(7)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        found = cumulative_within(table, ["k"], [F.col("v").asc()], {"total": "v"}).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sorted(((r["k"] or 0), r["v"], r["position"], r["total"]) for r in found) == sorted(
+        ((k or 0), v, v + 1, v * (v + 1) // 2) for k, v in rows)
