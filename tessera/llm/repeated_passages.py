@@ -3,13 +3,17 @@
 Texts are parsed into phrases where a rolling hash of ``GRAM`` bytes is least among its
 neighbours, so equal passages are parsed alike wherever they stand. Each string of ``LENGTH``
 bytes belongs to one such trigger, which lies in its first part, and so holds all ``SHARED``
-bytes after it. That gives three steps:
+bytes after it. Three questions follow, each asked only where the one before leaves it open:
 
-1. Every trigger's next ``SHARED`` bytes are hashed; those that occur once can't be part of a
-   repeated string, and most of a corpus ends here.
-2. Around the others, the strings that belong to the trigger are sent to the task of its hash
-   and compared there, suffix by suffix.
-3. Repeated strings are joined to spans per document and cut out.
+1. Which triggers are followed by ``SHARED`` bytes that occur again? Most of a corpus ends here.
+2. Which phrases, taken with all strings that belong to their trigger, occur again as a whole?
+   They are removed as they stand, and one of each stays in the dictionary of distinct phrases.
+3. Which strings of the dictionary occur again in another phrase of it? Its suffixes are put in
+   the order of the hash of their first ``LENGTH`` bytes, where equal ones are neighbours.
+
+All three look for equal keys (``occurring_again``). Equal keys within a task are combined before
+they are shuffled, so a passage that stands in a third of all documents sends a few rows to the
+task of its key, not one for each document.
 
 Strings never cross documents; null texts are empty; rows that repeat an id and text repeat
 each other. Strings are told apart by 64-bit hashes.
@@ -17,7 +21,7 @@ each other. Strings are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +29,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import stored, whole_text
-from tessera.llm.words import pieces, prefix_hashes, slice_hashes
+from tessera.llm.words import mix, pieces, prefix_hashes, slice_hashes
 from tessera.sources.tables import read_table
 
 LENGTH = 200
 GRAM = 16
 SHARED = 100
 REACH = LENGTH - SHARED - GRAM + 1  # a string's trigger is among its first REACH places
+HELD_KEYS = 1 << 20
+
+# Key, text (its ref) and place of some strings. A place is the start of the first string it
+# covers in the upper half of 64 bits and that of the last one in the lower half.
+Keys = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -52,126 +61,126 @@ def triggers(sums: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.nda
     return grams, least, np.flatnonzero(_sliding(padded, REACH, np.maximum) == grams[:len(least) + REACH - 1])
 
 
-def repeated_triggers(texts: DataFrame) -> DataFrame:
-    """``ref, places``: the triggers of each text whose next bytes occur more than once."""
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, _, data, bounds in pieces(batch.column(1)):
-                sums, refs = prefix_hashes(data), batch.column(0)[lo:].to_numpy()
-                found = [(i, triggers(sums, a, b)[2] + a) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b - a >= LENGTH]
-                if found:
-                    place = np.concatenate([p for _, p in found])
-                    text = np.repeat([i for i, _ in found], [len(p) for _, p in found])
-                    yield pa.RecordBatch.from_pydict({"next": slice_hashes(sums, place, place + SHARED).astype(np.int64), "ref": refs[text],
-                                                      "place": (place - bounds[text]).astype(np.int32)})
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, joined = None, False
-        for batch in batches:
-            columns = [c.to_numpy() for c in batch.columns]
-            if last is not None:
-                columns = [np.concatenate([a, b]) for a, b in zip(last, columns, strict=True)]
-            if not len(columns[0]):
-                continue
-            same = columns[0][1:] == columns[0][:-1]
-            keep = np.concatenate([[joined], same]) | np.concatenate([same, [False]])
-            yield pa.RecordBatch.from_pydict({"ref": columns[1][:-1][keep[:-1]], "place": columns[2][:-1][keep[:-1]]})
-            last, joined = [c[-1:] for c in columns], bool(keep[-1])
-        if joined:
-            yield pa.RecordBatch.from_pydict({"ref": last[1], "place": last[2]})
-    dealt = texts.select("ref", "text").mapInArrow(parse, "next long, ref long, place int").repartition("next").sortWithinPartitions("next")
-    return dealt.mapInArrow(repeated, "ref long, place int").groupBy("ref").agg(F.collect_set("place").alias("places"))
-
-
-def repeated_strings(candidates: DataFrame) -> DataFrame:
-    """``ref, start, end``: runs of repeated strings in ``candidates`` (ref, text, places)."""
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi, data, bounds in pieces(batch.column("text")):
-                sums, out = prefix_hashes(data), []
-                for i in range(hi - lo):
-                    a, b = int(bounds[i]), int(bounds[i + 1])
-                    grams, least, places = triggers(sums, a, b)
-                    # The trigger of a string: the first place that has its least hash.
-                    string = np.arange(len(least))
-                    owner = np.searchsorted(places, string)
-                    while (wrong := grams[places[owner]] != least).any():
-                        owner[wrong] += 1
-                    owner = places[owner]
-                    first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
-                    last = np.append(first[1:], len(owner)) - 1
-                    chosen = np.isin(owner[first], batch.column("places")[lo + i].values.to_numpy())
-                    keys = slice_hashes(sums, a + owner[first], a + owner[first] + SHARED).astype(np.int64)
-                    ref = batch.column("ref")[lo + i].as_py()
-                    out += [(k, ref, s, data[a + s:a + e + LENGTH].tobytes()) for k, s, e in
-                            zip(keys[chosen].tolist(), first[chosen].tolist(), last[chosen].tolist(), strict=True)]
-                yield pa.RecordBatch.from_pydict({name: pa.array([row[c] for row in out], kind) for c, (name, kind) in enumerate(
-                    (("next", pa.int64()), ("ref", pa.int64()), ("start", pa.int32()), ("around", pa.binary())))})
-
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        column = table.column("around").combine_chunks()
-        ref, start, spans = table.column("ref").to_numpy(), table.column("start").to_numpy(), []
-        parts = list(pieces(column))
-        hashes, owner, offset = [], [], []
-        for lo, _, data, bounds in parts:
-            n = np.diff(bounds) - LENGTH + 1
-            row = np.repeat(np.arange(len(n)), n)
-            shift = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            hashes.append(slice_hashes(prefix_hashes(data), bounds[row] + shift, bounds[row] + shift + LENGTH))
-            owner.append(row + lo)
-            offset.append(shift)
-        if parts:
-            every, owner, offset = np.concatenate(hashes), np.concatenate(owner), np.concatenate(offset)
-            order = np.argsort(every)
-            same = every[order][1:] == every[order][:-1]
-            again = np.zeros(len(every), bool)
-            again[order[1:]] |= same
-            again[order[:-1]] |= same
-            owner, offset = owner[again], offset[again]
-        if parts and len(owner):
-            new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)])
-            head, tail = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(new)) - 1
-            spans = [ref[owner[head]], start[owner[head]] + offset[head], start[owner[tail]] + offset[tail] + LENGTH]
-        return pa.RecordBatch.from_pydict({c: pa.array(spans[i] if spans else [], pa.int64()) for i, c in enumerate(("ref", "start", "end"))})
-
-    def by_trigger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            keys = held.column("next").to_numpy()
-            done = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if done:
-                yield compare(held.slice(0, done))
-                held = held.slice(done)
-        if held is not None:
-            yield compare(held)
-    around = candidates.mapInArrow(surroundings, "next long, ref long, start int, around binary")
-    return around.repartition("next").sortWithinPartitions("next").mapInArrow(by_trigger, "ref long, start long, end long")
+def _combined(found: Iterator[Keys]) -> Iterator[pa.RecordBatch]:
+    """Rows to shuffle: one for each distinct key, which goes to the task of that key, and those that
+    share a key here already, which go anywhere. ``seen``: 0 for the latter, else 1, or 2 for several."""
+    def told(held: list[Keys]) -> pa.RecordBatch:
+        key, ref, place = (np.concatenate(c) for c in zip(*held, strict=True))
+        order = np.argsort(key)
+        key, ref, place = key[order], ref[order], place[order]
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        several = ~(new & np.append(new[1:], True))
+        spread = mix(ref[several].astype(np.uint64) ^ place[several].astype(np.uint64))
+        return pa.RecordBatch.from_pydict({
+            "to": np.concatenate([key[new], spread]).astype(np.int64), "ref": np.concatenate([ref[new], ref[several]]),
+            "place": np.concatenate([place[new], place[several]]),
+            "seen": np.concatenate([1 + several[new], np.zeros(len(spread))]).astype(np.int8)})
+    held, n = [], 0
+    for keys in found:
+        if len(keys[0]):
+            held.append(keys)
+            n += len(keys[0])
+        if n >= HELD_KEYS:
+            yield told(held)
+            held, n = [], 0
+    if held:
+        yield told(held)
+
+
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``ref, place, again, first`` from the rows of ``_combined`` in the order of ``to``."""
+    row = lambda ref, place, again, first: pa.RecordBatch.from_pydict({"ref": ref, "place": place, "again": again, "first": first})
+    last, begun = None, False
+    for batch in batches:
+        columns = [c.to_numpy() for c in batch.columns]
+        known = columns[3] == 0
+        yield row(columns[1][known], columns[2][known], np.ones(known.sum(), bool), np.zeros(known.sum(), bool))
+        columns = [c[~known] for c in columns]
+        if last is not None:
+            columns = [np.concatenate(c) for c in zip(last, columns, strict=True)]
+        to, ref, place, seen = columns
+        if len(to):
+            same = to[1:] == to[:-1]
+            before = np.concatenate([[begun], same])
+            again = before | np.append(same, False) | (seen > 1)
+            yield row(ref[:-1], place[:-1], again[:-1], ~before[:-1])
+            last, begun = [c[-1:] for c in columns], bool(before[-1])
+    if last is not None:
+        yield row(last[1], last[2], np.array([begun]) | (last[3] > 1), np.array([not begun]))
+
+
+def occurring_again(texts: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[Keys]]) -> DataFrame:
+    """``ref, place, again, first`` of the ``keys`` of ``texts``: whether the key occurs ``again``, and
+    one row for each distinct key that is its ``first``. A place may come twice."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _combined(found for batch in batches for found in keys(batch))
+    dealt = texts.mapInArrow(deal, "to long, ref long, place long, seen byte")
+    return dealt.repartition("to").sortWithinPartitions("to").mapInArrow(_settled, "ref long, place long, again boolean, first boolean")
+
+
+def trigger_keys(batch: pa.RecordBatch) -> Iterator[Keys]:
+    """The bytes after every trigger of ``ref, text``; the place is the trigger's own."""
+    for lo, _, data, bounds in pieces(batch.column("text")):
+        sums, refs = prefix_hashes(data), batch.column("ref")[lo:].to_numpy()
+        for i in np.flatnonzero(np.diff(bounds) >= LENGTH):
+            at = triggers(sums, int(bounds[i]), int(bounds[i + 1]))[2]
+            yield slice_hashes(sums, bounds[i] + at, bounds[i] + at + SHARED), np.full(len(at), refs[i]), at
+
+
+def phrase_keys(batch: pa.RecordBatch) -> Iterator[Keys]:
+    """All bytes of the strings that belong to each of the triggers at ``places`` of ``ref, text``."""
+    for lo, hi, data, bounds in pieces(batch.column("text")):
+        sums, refs = prefix_hashes(data), batch.column("ref")[lo:].to_numpy()
+        for i in range(hi - lo):
+            start = int(bounds[i])
+            grams, least, places = triggers(sums, start, int(bounds[i + 1]))
+            # The trigger of a string: the first place that has its least hash.
+            owner = np.searchsorted(places, np.arange(len(least)))
+            while (wrong := grams[places[owner]] != least).any():
+                owner[wrong] += 1
+            owner = places[owner]
+            first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+            last = np.append(first[1:], len(owner)) - 1
+            chosen = np.isin(owner[first], batch.column("places")[lo + i].values.to_numpy())
+            first, last = first[chosen], last[chosen]
+            yield slice_hashes(sums, start + first, start + last + LENGTH), np.full(len(first), refs[i]), (first << 32) | last
+
+
+def string_keys(batch: pa.RecordBatch) -> Iterator[Keys]:
+    """Every string that the ``places`` of ``ref, text`` cover."""
+    for lo, hi, data, bounds in pieces(batch.column("text")):
+        sums, refs = prefix_hashes(data), batch.column("ref")[lo:].to_numpy()
+        for i in range(hi - lo):
+            places = np.unique(batch.column("places")[lo + i].values.to_numpy())
+            first, n = places >> 32, (places & 0xFFFFFFFF) - (places >> 32) + 1
+            at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            yield slice_hashes(sums, bounds[i] + at, bounds[i] + at + LENGTH), np.full(len(at), refs[i]), (at << 32) | at
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """``ref, n_removed, n_spans, kept`` of the ``docs`` (doc_id, text) that lose bytes: ``kept``
     are the bytes that stay, ``ref`` the hash of id and text."""
-    texts = docs.select("doc_id", whole_text().alias("text"), F.xxhash64("doc_id", whole_text()).alias("ref"))
-    candidates = stored(texts.select("ref", "text").join(repeated_triggers(texts), "ref"))
-    spans = repeated_strings(candidates).groupBy("ref").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    texts = docs.select(F.xxhash64("doc_id", whole_text()).alias("ref"), whole_text().alias("text"))
+    places = lambda found: found.groupBy("ref").agg(F.collect_set("place").alias("places"))
+    candidates = stored(texts.join(places(occurring_again(texts, trigger_keys).filter("again")), "ref"))
+    phrases = stored(occurring_again(candidates, phrase_keys))
+    dictionary = candidates.select("ref", "text").join(places(phrases.filter("first")), "ref")
+    strings = occurring_again(dictionary, string_keys)
+    repeats = places(phrases.unionByName(strings).filter("again"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for ref, text, found in zip(*batch.columns, strict=True):
-                data, kept, done, runs, removed = text.as_py().encode(), [], 0, 0, 0
-                for start, end in sorted((s["start"], s["end"]) for s in found.as_py()):
-                    if start > done or not runs:
-                        kept.append(data[done:start])
-                        runs, done = runs + 1, start
-                    removed += max(end - done, 0)
-                    done = max(done, end)
-                out.append((ref.as_py(), removed, runs, b"".join([*kept, data[done:]])))
+                data, spans = text.as_py().encode(), np.sort(found.values.to_numpy())
+                start, end = spans >> 32, np.maximum.accumulate((spans & 0xFFFFFFFF) + LENGTH)
+                new = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]]))
+                start, end = start[new], end[np.append(new[1:], len(end)) - 1]
+                kept = (data[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(data)], strict=True))
+                out.append((ref.as_py(), int((end - start).sum()), len(new), b"".join(kept)))
             yield pa.RecordBatch.from_pydict({c: pa.array([r[i] for r in out], kind) for i, (c, kind) in enumerate(
                 (("ref", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())))})
-    changed = candidates.select("ref", "text").dropDuplicates(["ref"]).join(spans, "ref")
+    changed = candidates.select("ref", "text").dropDuplicates(["ref"]).join(repeats, "ref")
     return changed.mapInArrow(cut, "ref long, n_removed long, n_spans long, kept binary")
 
 
