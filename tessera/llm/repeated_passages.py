@@ -3,15 +3,17 @@
 Texts are parsed into phrases where a rolling hash of ``GRAM`` bytes is least among its
 neighbours, so equal passages are parsed alike wherever they stand. Each string of ``LENGTH``
 bytes belongs to one such trigger, which lies in its first part, and so holds all ``SHARED``
-bytes after it. Three questions follow, each asked only where the one before leaves it open:
+bytes after it. Four questions follow, each asked only where the one before leaves it open:
 
 1. Which triggers are followed by ``SHARED`` bytes that occur again? Most of a corpus ends here.
 2. Which phrases, taken with all strings that belong to their trigger, occur again as a whole?
    They are removed as they stand, and one of each stays in the dictionary of distinct phrases.
-3. Which strings of the dictionary occur again in another phrase of it? Its suffixes are put in
-   the order of the hash of their first ``LENGTH`` bytes, where equal ones are neighbours.
+3. Which bytes that ``NEAR`` neighbouring strings of the dictionary have in common occur again? The
+   others can't be part of a repeated string.
+4. Which of these strings occur again in another phrase? They are put in the order of the hash of
+   their ``LENGTH`` bytes, where equal ones are neighbours.
 
-All three look for equal keys (``occurring_again``). Equal keys within a task are combined before
+All four look for equal keys (``occurring_again``). Equal keys within a task are combined before
 they are shuffled, so a passage that stands in a third of all documents sends a few rows to the
 task of its key, not one for each document.
 
@@ -38,11 +40,21 @@ SHARED = 100
 REACH = LENGTH - SHARED - GRAM + 1  # a string's trigger is among its first REACH places
 HELD_KEYS = 1 << 20
 
-# Key, text (its ref) and place of some strings. A place is the start of the first string it
-# covers in the upper half of 64 bits and that of the last one in the lower half.
+NEAR = 8
+
+# Key, text (its ref) and place of some strings.
 Keys = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def packed(start: np.ndarray, more: np.ndarray, lead: np.ndarray | int = 0) -> np.ndarray:
+    """The place of the string at ``start`` and ``more`` after it, whose trigger is ``lead`` bytes on."""
+    return (start << 32) | (lead << 16) | more
+
+
+def unpacked(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return place >> 32, place & 0xFFFF, (place >> 16) & 0xFFFF
+
+
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` over every ``width`` values in a row."""
     size = 1
@@ -142,8 +154,23 @@ def phrase_keys(batch: pa.RecordBatch) -> Iterator[Keys]:
             first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
             last = np.append(first[1:], len(owner)) - 1
             chosen = np.isin(owner[first], batch.column("places")[lo + i].values.to_numpy())
-            first, last = first[chosen], last[chosen]
-            yield slice_hashes(sums, start + first, start + last + LENGTH), np.full(len(first), refs[i]), (first << 32) | last
+            first, last, owner = first[chosen], last[chosen], owner[first[chosen]]
+            yield slice_hashes(sums, start + first, start + last + LENGTH), np.full(len(first), refs[i]), packed(first, last - first, owner - first)
+
+
+def common_keys(batch: pa.RecordBatch) -> Iterator[Keys]:
+    """The bytes that neighbouring strings at the ``places`` of ``ref, text`` have in common. Neighbours are
+    counted from the trigger, so equal strings meet in equal neighbourhoods."""
+    for lo, hi, data, bounds in pieces(batch.column("text")):
+        sums, refs = prefix_hashes(data), batch.column("ref")[lo:].to_numpy()
+        for i in range(hi - lo):
+            first, more, lead = unpacked(np.unique(batch.column("places")[lo + i].values.to_numpy()))
+            n = lead // NEAR - (lead - more) // NEAR + 1
+            row = np.repeat(np.arange(len(n)), n)
+            latest = (first + lead)[row] - NEAR * ((lead // NEAR)[row] - np.arange(len(row)) + (np.cumsum(n) - n)[row])
+            start, end = np.maximum(first[row], latest - NEAR + 1), np.minimum((first + more)[row], latest)
+            at = bounds[i] + latest
+            yield slice_hashes(sums, at, at + LENGTH - NEAR + 1), np.full(len(at), refs[i]), packed(start, end - start)
 
 
 def string_keys(batch: pa.RecordBatch) -> Iterator[Keys]:
@@ -151,10 +178,9 @@ def string_keys(batch: pa.RecordBatch) -> Iterator[Keys]:
     for lo, hi, data, bounds in pieces(batch.column("text")):
         sums, refs = prefix_hashes(data), batch.column("ref")[lo:].to_numpy()
         for i in range(hi - lo):
-            places = np.unique(batch.column("places")[lo + i].values.to_numpy())
-            first, n = places >> 32, (places & 0xFFFFFFFF) - (places >> 32) + 1
-            at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-            yield slice_hashes(sums, bounds[i] + at, bounds[i] + at + LENGTH), np.full(len(at), refs[i]), (at << 32) | at
+            first, more, _ = unpacked(np.unique(batch.column("places")[lo + i].values.to_numpy()))
+            at = np.repeat(first - np.cumsum(more + 1) + more + 1, more + 1) + np.arange((more + 1).sum())
+            yield slice_hashes(sums, bounds[i] + at, bounds[i] + at + LENGTH), np.full(len(at), refs[i]), packed(at, 0)
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -164,8 +190,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     places = lambda found: found.groupBy("ref").agg(F.collect_set("place").alias("places"))
     candidates = stored(texts.join(places(occurring_again(texts, trigger_keys).filter("again")), "ref"))
     phrases = stored(occurring_again(candidates, phrase_keys))
-    dictionary = candidates.select("ref", "text").join(places(phrases.filter("first")), "ref")
-    strings = occurring_again(dictionary, string_keys)
+    within = lambda found: candidates.select("ref", "text").join(places(found), "ref")
+    common = occurring_again(within(phrases.filter("first")), common_keys)
+    strings = occurring_again(within(common.filter("again")), string_keys)
     repeats = places(phrases.unionByName(strings).filter("again"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +200,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             out = []
             for ref, text, found in zip(*batch.columns, strict=True):
                 data, spans = text.as_py().encode(), np.sort(found.values.to_numpy())
-                start, end = spans >> 32, np.maximum.accumulate((spans & 0xFFFFFFFF) + LENGTH)
+                start, more, _ = unpacked(spans)
+                end = np.maximum.accumulate(start + more + LENGTH)
                 new = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]]))
                 start, end = start[new], end[np.append(new[1:], len(end)) - 1]
                 kept = (data[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(data)], strict=True))
