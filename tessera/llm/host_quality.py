@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.columns import blank_words, joinable, let, whole_text
+from tessera.llm.columns import blank_words, joinable, let, stored, whole_text
 from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
@@ -116,11 +116,10 @@ def _excused(rules: Rules) -> Column:
 def keep_good_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
     """The documents that pass, with the columns they came with.
 
-    Texts are measured twice, for the hosts and for the documents, so that they are never
-    shuffled while the hosts fit a broadcast."""
+    Texts are measured once: the judged documents are stored and read again for their hosts'
+    verdict, and never shuffled while the hosts fit a broadcast."""
     rows = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), whole_text().alias("text"))
-    judged = rows.select("row", "host", let(measure(F.col("text")), lambda m: _severity(m, rules)).alias("severity"))
-    # One comparison, so that no part of it is pushed below and measures the texts once more.
+    judged = stored(rows.select("row", "host", let(measure(F.col("text")), lambda m: _severity(m, rules)).alias("severity")))
     return _with_host_rate(judged).filter(F.col("severity") <= _excused(rules)).select("row.*")
 
 
