@@ -3,8 +3,8 @@
 Three patterns find assigned credentials, access key ids and long hexadecimal runs. Every
 other long token is compared under two character Markov models, one of random strings and one
 of ordinary identifiers; it is reported when its log-likelihood ratio is high enough. Both
-models are bigram counts over labelled samples, so they hold as many numbers as the alphabet
-has pairs, however large the corpus.
+models are bigram counts over labelled samples that do not come from the scanned texts, so a
+string is judged alike however many secrets stand beside it.
 
 Null text: no spans. A model without samples of one label scores everything 0 and adds
 nothing. Repeated rows and ids are scanned one by one.
@@ -13,6 +13,7 @@ nothing. Repeated rows and ids are scanned one by one.
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,51 @@ TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
 MIN_LOG_RATIO = 12.0
+SAMPLES = 4000  # of each label
+#: Alphabets in which keys are written: base64 and its form for URLs, letters and digits, one case only, base32.
+KEY_ALPHABETS = (ALPHABET[:64], ALPHABET[:62] + "_-", ALPHABET[:62], ALPHABET[:26] + ALPHABET[52:62], ALPHABET[26:62], ALPHABET[26:52] + "234567")
+#: Words of which identifiers, paths and compounds are made, in the languages of most corpora.
+NAME_WORDS = """
+    access account action active add address admin after agent album alert align all amount and angle animation answer api app append apply archive area
+    array article asset async attribute audio author auto back background balance bank bar base batch before begin between binary bit block blog body book
+    border bottom box branch browser buffer build button byte cache calendar call camera cancel card category cell center change channel character chart
+    check child choose city class clean clear click client clock close cloud cluster code collection color column command comment common company compare
+    complete component compute condition config confirm connect constant contact container content context control convert cookie copy core corner count
+    country create credit current cursor custom customer cycle daily dashboard data database date day debug decimal default delete delivery depth design
+    detail device dialog different digital direction directory disable discount display distance division document domain double download draft draw drive
+    driver drop duration dynamic edge edit editor education element email empty enable encode end engine english entry environment equal error event every
+    example exchange execute exists expand expected export express extension external extract factory failure feature feed fetch field file filter final
+    find first fixed flag float folder follow font footer force foreign form format forward found frame free friend from front full function future game
+    gateway general generate get global good government graph green grid group growth handler hash head health height help hidden history home host hour
+    html http icon identifier image import income index info information initial inner input insert install instance integer interface internal international
+    invoice is item job join journal json jump keep kernel key keyboard kind knowledge label language large last layer layout leave left length letter level
+    library license light limit line link list listener load local location lock log login long lookup loop machine mail main make manager manual map margin
+    market master match matrix maximum media member memory menu merge message method minimum minute missing mobile mode model module money monitor month
+    mouse move multiple music name native navigation network never new news next node normal note notification null number object observer offset old online
+    open operation option order organization original other output overview owner package page panel paragraph parameter parent parse part password patch
+    path pattern payment people percent performance period permission person phone photo picture pixel place platform player plugin point policy pool popup
+    port position post power prefix present preview previous price primary print private process product profile program progress project property protocol
+    provider public purchase push quality quantity query question queue quick random range rate ratio read ready really reason receive record recovery red
+    reference refresh region register relation release remote remove rename render repeat replace report request required research reset resource response
+    result return review right role root rotate round route row rule running safe sale same sample save scale schedule schema science scope score screen
+    script scroll search season second section security select self send sequence serial series server service session set setting shadow shape share
+    sheet shift shipping short should show side signal simple single size slice small social software solution some sort sound source space special speed
+    split square stack staff standard start state static station status step stock stop storage store story stream street string structure student style
+    subject submit success suffix summary super support surface switch symbol sync system table tag target task team technology template temporary test text
+    that theme there thing this thread through throw ticket time timeout title token tool top total touch track traffic training transaction transfer
+    transform translate travel tree trigger type under union unique unit university update upload url user using utility valid value variable vector
+    vehicle vendor version vertical video view virtual visible volume wait wallet warning watch water weather week weight welcome what wheel when where
+    which white widget width window winter with without word work worker world wrapper write year yellow yes you young zero zone
+    aber alle arbeit auch bericht beispiel bild buch deutsch durch eine einer entwicklung erste fahrt frage gesellschaft gesetz haben haus heute jahr
+    kinder land leben mensch nicht oder recht schaft schiff schule seite sicher sprache stadt strasse stunde teil ueber und unter verein versicherung
+    verwaltung wasser welt werden wirtschaft wissen zeit zeitung zwischen apfel dampf einheit empfang freiheit geschwindigkeit herz herkunft impfung kampf
+    knopf kopf krankheit leistung mehrheit netz nutzung pfad pferd pflanze pflege pflicht platz rechnung richtlinie satz schutz sicherheit topf umsatz
+    alors apres avec beaucoup bien chaque comme dans depuis deux elle encore enfant entreprise est etre faire femme france gouvernement grand histoire homme
+    jour leur mais meme monde notre nouveau nous ouvrage pays petit pour quand que question rapport rien sans semaine sous temps tous toujours travail vie ville
+    ahora algunos antes aqui ayuda bueno cada casa ciudad como cuando desde donde ejemplo ella empresa entre escuela espanol esta fecha gobierno gracias
+    hacer hasta historia hombre iglesia libro mejor mientras mucho mujer mundo nombre nuestro nuevo para pero persona porque primero pueblo puede quien
+    siempre sobre tambien tiempo todos trabajo vida abajo amigo bajo caja dibujo hijo juego lejos mejorar objeto pagina tarjeta viaje
+""".split()
 
 
 def pattern_spans(text: Column) -> dict[str, Column]:
@@ -83,15 +129,19 @@ def scan(docs: DataFrame) -> DataFrame:
     return cut_lineage(found.withColumn("tokens", free))
 
 
-def labelled_samples(scanned: DataFrame) -> DataFrame:
-    """Training samples from a scan: values that a pattern identified are random strings, the
-    free long tokens are ordinary identifiers (the few secrets among them hardly count)."""
-    secret = F.concat(F.transform("assign", lambda s: F.regexp_extract(s["value"], ASSIGN, 2)),
-                      F.transform(F.concat("access", "hex"), lambda s: s["value"]))
-    secret = F.filter(secret, lambda v: v.rlike("[A-Za-z]"))
-    sides = [scanned.select(F.explode(v).alias("value"), F.lit(label).alias("secret"))
-             for v, label in ((secret, True), (F.transform("tokens", lambda t: t["value"]), False))]
-    return sides[0].unionByName(sides[1])
+def labelled_samples(spark: SparkSession) -> DataFrame:
+    """Training samples, the same in every run: random strings of the usual key alphabets as
+    secrets, and words joined in the usual ways, some with numbers, as identifiers."""
+    draw = random.Random(1)
+
+    def name() -> str:
+        words = draw.choices(NAME_WORDS, k=draw.randint(2, 5))
+        style = draw.randrange(6)
+        words = [w.upper() if style == 0 else w.title() if style == 1 or style == 2 and i else w for i, w in enumerate(words)]
+        joined = ("_", "", "", "_", "-", "/")[style].join(words)
+        return joined + draw.choice(("", "", "", f"_{draw.randint(0, 99)}", f"-{draw.randint(1990, 2040)}-{draw.randint(1, 12):02}", "=", "--", "__", str(draw.randint(0, 999))))
+    secrets = ["".join(draw.choices(KEY_ALPHABETS[i % len(KEY_ALPHABETS)], k=draw.randint(16, 64))) for i in range(SAMPLES)]
+    return spark.createDataFrame([(v, True) for v in secrets] + [(name(), False) for _ in range(SAMPLES)], "value string, secret boolean")
 
 
 def find_secrets(scanned: DataFrame, model: list[float], min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
@@ -111,6 +161,6 @@ def span_list(kinds: tuple[str, ...]) -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts, digest of the pattern spans, and all spans."""
     scanned = scan(read_table(spark, folder, "documents").select("doc_id", "text"))
-    found = find_secrets(scanned, train(labelled_samples(scanned)))
+    found = find_secrets(scanned, train(labelled_samples(spark)))
     return found.select("row.doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
                         F.sha2(span_list(KINDS[:3]), 256).alias("base_sha256"), span_list(KINDS).alias("spans"))

@@ -50,6 +50,19 @@ def test_models_separate_held_out_strings(spark):
     assert right >= 390
 
 
+def test_random_keys_are_found_where_they_are_common(spark, tmp_path):
+    # Made-up texts: a third of the long tokens are random strings that open nothing.
+    draw = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"
+    words = "banana kitchen elephant walking thunder mountain orange bridge captain village engineer blanket silver garden".split()
+    rows = [["".join(draw.choices(letters, k=draw.randint(20, 40))), *("_".join(draw.choices(words, k=3)) for _ in range(2))] for _ in range(300)]
+    found = document_secrets(spark, plain.saved(spark, plain.documents(spark, [f"{a} and {b} or {c}" for a, b, c in rows]), tmp_path)).collect()
+    listed = [[s for s in r["spans"].split(",") if s.startswith("random")] for r in found]
+    right = sum(f"random:0:{len(rows[r['doc_id']][0])}" in spans for r, spans in zip(found, listed, strict=True))
+    assert right >= 290
+    assert sum(map(len, listed)) - right <= 5
+
+
 def test_one_sided_samples_and_empty_table(spark, tmp_path):
     assert set(train(spark.createDataFrame([("abc", True)], "value string, secret boolean"))) == {0.0}
     assert document_secrets(spark, plain.saved(spark, plain.documents(spark).limit(0), tmp_path)).count() == 0
