@@ -2,8 +2,8 @@
 
 Texts are brought to templates: numbers, names (capitalised words inside a sentence) and units
 become typed placeholders. Windows of template words are looked up in the benchmark's windows;
-hits on one alignment are put together, and a question counts as leaked when enough of its
-words are covered and its slots are filled consistently: equal values in the question stand
+hits that follow each other in both texts are chained, also across a few words put in or left
+out, and a question counts as leaked when a chain covers enough of its words and its slots are filled consistently: equal values in the question stand
 for equal values in the document, and different ones for different ones.
 
 The benchmark is the query set. It is held in blocks of at most ``BLOCK_ITEMS`` questions, each
@@ -14,7 +14,8 @@ by one.
 
 from __future__ import annotations
 
-from functools import reduce
+import re
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +29,12 @@ from tessera.sources.tables import read_table
 WIDTH = 5
 MIN_COVERED = 0.6
 MIN_PLAIN = 3  # words of a window that are not placeholders
+MAX_EDIT = 5  # words put in or left out at one place of a copy
 BLOCK_ITEMS = 50_000
 
-NUMBERS = "one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million".split()
+NUMBERS = {w: n for n, w in enumerate("zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split())}
+NUMBERS |= {w: 10 * n for n, w in enumerate("twenty thirty forty fifty sixty seventy eighty ninety hundred".split(), 2)}
+NUMBERS |= {"thousand": 1000, "million": 10**6, "billion": 10**9}
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles g kg gram grams pound pounds ounce ounces ton tons ml liter liters litre litres "
          "second seconds minute minutes hour hours day days week weeks month months year years cent cents dollar dollars euro euros percent degrees").split()
 PLAIN, NUMBER, NAME, UNIT = range(4)
@@ -47,6 +51,18 @@ class Template(NamedTuple):
     value: np.ndarray
 
 
+@cache
+def _spelled_value(number: bytes) -> np.uint64:
+    """The hash that a number has in digits, of one in words."""
+    total = part = 0
+    for n in (NUMBERS[w] for w in re.split(r"[ -]", number.decode())):
+        if n >= 1000:
+            total, part = total + max(part, 1) * n, 0
+        else:
+            part = max(part, 1) * n if n == 100 else part + n
+    return hash_words([str(total + part)])[0]
+
+
 def to_template(data: np.ndarray, bounds: np.ndarray) -> Template:
     """Canonical words of the texts marked by ``bounds``."""
     w = split_words(data, bounds, Separators.SIGNS)
@@ -61,15 +77,20 @@ def to_template(data: np.ndarray, bounds: np.ndarray) -> Template:
     inner = ~first & (marks[w.start] == marks[last_end])
     capital = data[w.start] != LOWER[data[w.start]] if len(w.start) else inner
     kind[capital & inner] = NAME
-    kind[(digits[w.end] - digits[w.start] == w.end - w.start) | np.isin(w.hash, hash_words(NUMBERS))] = NUMBER
-    # 1,250.5 is one number and Ana Maria Lopez one name.
+    spelled = np.isin(w.hash, hash_words(list(NUMBERS)))
+    kind[(digits[w.end] - digits[w.start] == w.end - w.start) | spelled] = NUMBER
+    # 1,250.5 and twenty-five are one number each and Ana Maria Lopez one name.
     joined = np.zeros(len(kind), bool)
+    between = data[w.start[1:] - 1]
     joined[1:] = (kind[1:] == kind[:-1]) & ~first[1:] & (((kind[1:] == NAME) & inner[1:]) | (
-        (kind[1:] == NUMBER) & (w.start[1:] - w.end[:-1] == 1) & np.isin(data[w.start[1:] - 1], [0x2C, 0x2E])))
+        (kind[1:] == NUMBER) & (w.start[1:] - w.end[:-1] == 1) & np.where(
+            spelled[1:] | spelled[:-1], spelled[1:] & spelled[:-1] & np.isin(between, [0x20, 0x2D]), np.isin(between, [0x2C, 0x2E]))))
     head = np.flatnonzero(~joined)
     start, end = w.start[head], w.end[np.append(head[1:], len(kind)) - 1] if len(head) else w.end
     kind, text = kind[head], w.text[head]
     value = slice_hashes(prefix_hashes(w.data), start, end)
+    for i in np.flatnonzero(spelled[head]):
+        value[i] = _spelled_value(w.data[start[i]:end[i]].tobytes())
     canonical = np.where(kind == PLAIN, value, _PLACEHOLDER[kind])
     return Template(Words(w.data, bounds, start, end, canonical, text, np.searchsorted(text, np.arange(len(bounds)))), kind, value)
 
@@ -105,6 +126,30 @@ def _consistent(a: np.ndarray, b: np.ndarray) -> bool:
     return pairs == len(np.unique(a)) == len(np.unique(b))
 
 
+def _chains(place: np.ndarray, here: np.ndarray, size: int) -> list[tuple[int, np.ndarray]]:
+    """``(words covered, hits)`` of the longest chains. Hits are windows at ``place`` in a question
+    of ``size`` words and ``here`` in a text, in order of ``here``. Along a chain both rise, and
+    their distance changes by ``MAX_EDIT`` words at most from one hit to the next."""
+    covered, before, last = np.full(len(place), WIDTH), np.full(len(place), -1), np.ones(len(place), bool)
+    low, high = np.searchsorted(here, here - size - MAX_EDIT), np.searchsorted(here, here)
+    for j in range(len(place)):
+        step = place[j] - place[low[j]:high[j]]
+        edit = np.abs(here[j] - here[low[j]:high[j]] - step)
+        fits = np.flatnonzero((step > 0) & (edit <= MAX_EDIT))
+        if len(fits):
+            total = covered[low[j] + fits] + np.minimum(step[fits], WIDTH)
+            i = np.lexsort((fits, -edit[fits], total))[-1]  # of equal ones the nearest, so that no hit is left out
+            covered[j], before[j] = total[i], low[j] + fits[i]
+            last[before[j]] = False
+    found = []
+    for j in np.flatnonzero(last & (covered >= MIN_COVERED * size)):
+        hits = [j]
+        while before[hits[-1]] >= 0:
+            hits.append(before[hits[-1]])
+        found.append((int(covered[j]), np.array(hits[::-1])))
+    return found
+
+
 def find_items(column: pa.Array, index: Index) -> list[list[dict]]:
     """The questions of ``index`` that each text of ``column`` holds."""
     found: list[list[dict]] = [[] for _ in range(len(column))]
@@ -117,25 +162,27 @@ def find_items(column: pa.Array, index: Index) -> list[list[dict]]:
         n = (right - left)[hit]
         place = index.places[np.repeat(left[hit], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
         here = np.repeat(at[hit], n)
-        # One alignment of a question with a text: the same distance between the two places.
-        item, shift = index.template.words.text[place], here - place
-        order = np.lexsort((place, shift, item, t.words.text[here]))
-        item, shift, place, text = item[order], shift[order], place[order], t.words.text[here][order]
+        item, text = index.template.words.text[place], t.words.text[here]
+        order = np.lexsort((place, item, text))
+        item, text, place, here = item[order], text[order], place[order], here[order]
         if not len(item):
             continue
-        new = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(shift) != 0)]))
+        # Only where all hits together cover enough can a chain of them do so.
+        new = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(item) != 0)]))
         step = np.minimum(np.diff(place, prepend=place[0] - WIDTH), WIDTH)
         step[new] = WIDTH
-        covered = np.add.reduceat(step, new) / sizes[item[new]]
+        ends = np.append(new[1:], len(item))
         best: dict[tuple[int, int], tuple[float, bool]] = {}
-        for g in np.flatnonzero(covered >= MIN_COVERED):
-            i, d, k = item[new[g]], text[new[g]], shift[new[g]]
-            first, last = index.template.words.first[i], index.template.words.first[i + 1]
-            slots = np.arange(max(first, t.words.first[d] - k), min(last, t.words.first[d + 1] - k))
-            slots = slots[(index.template.kind[slots] != PLAIN) & (index.template.kind[slots] == t.kind[slots + k])]
-            asked, given = index.template.value[slots], t.value[slots + k]
-            if _consistent(asked, given):
-                best[d, i] = max(best.get((d, i), (0.0, False)), (float(covered[g]), bool((asked == given).all())))
+        for g in np.flatnonzero(np.add.reduceat(step, new) >= MIN_COVERED * sizes[item[new]]):
+            i, d = item[new[g]], text[new[g]]
+            hits = new[g] + np.lexsort((place[new[g]:ends[g]], here[new[g]:ends[g]]))
+            for covered, chain in _chains(place[hits], here[hits], sizes[i]):
+                slots, first = np.unique(place[hits[chain]][:, None] + np.arange(WIDTH), return_index=True)
+                other = (here[hits[chain]][:, None] + np.arange(WIDTH)).ravel()[first]
+                filled = index.template.kind[slots] != PLAIN
+                asked, given = index.template.value[slots[filled]], t.value[other[filled]]
+                if _consistent(asked, given):
+                    best[d, i] = max(best.get((d, i), (0.0, False)), (float(covered / sizes[i]), bool((asked == given).all())))
         for (d, i), (share, same) in sorted(best.items()):
             found[lo + d].append({"item_id": int(index.items[i]), "covered": share, "same_values": same})
     return found

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import plain
+import pyarrow as pa
 
-from tessera.llm.decontamination import document_leaks, drop_leaks
+from tessera.llm.decontamination import build_index, document_leaks, drop_leaks, find_items
 
 # Questions and passages made up for the test.
 ITEMS = {
@@ -42,3 +43,22 @@ def test_empty_tables(spark, tmp_path):
     _, docs, bench = tables(spark, tmp_path)
     assert drop_leaks(docs, bench.limit(0)).count() == len(TEXTS)
     assert drop_leaks(docs.limit(0), bench).count() == 0
+
+
+def held(question, *texts):
+    """Whether each text holds the question."""
+    return [bool(f) for f in find_items(pa.array(texts), build_index([(1, question)]))]
+
+
+def test_copies_with_words_put_in_or_left_out():
+    q = ITEMS[2]
+    texts = [q.replace("After how many hours", "After about how many hours"), q.replace("hour. After how", "hour. How"),
+             q.replace("60", "twenty five").replace("how many hours", "how many full hours"), q.replace("many hours has", "many hours, as we like to know, has")]
+    assert held(q, *[FILLER + t + " " + FILLER for t in texts]) == [True] * 4
+    # Parts of a question that stand far apart are no copy.
+    assert held(q, q[:60] + FILLER * 3 + q[60:]) == [False]
+
+
+def test_numbers_in_words_are_numbers():
+    q = "The farmer sold 25 boxes of pears in the morning and 25 boxes of plums before the shop was closed at night"
+    assert held(q, q.replace("25 boxes of pears", "twenty-five boxes of pears")) == [True]
