@@ -3,8 +3,9 @@
 Texts are brought to templates: numbers, names (capitalised words inside a sentence) and units
 become typed placeholders. Windows of template words are looked up in the benchmark's windows;
 hits that follow each other in both texts are chained, also across a few words put in or left
-out, and a question counts as leaked when a chain covers enough of its words and its slots are filled consistently: equal values in the question stand
-for equal values in the document, and different ones for different ones.
+out, and a question counts as leaked when a chain covers enough of its words and its slots are
+filled consistently: equal values in the copied part of the question stand for equal values in
+the document. Different ones may have become equal by chance.
 
 The benchmark is the query set. It is held in blocks of at most ``BLOCK_ITEMS`` questions, each
 compared with all documents, so memory is bounded however long the benchmark is. Questions of
@@ -120,10 +121,9 @@ def build_index(items: list[tuple[int, str]]) -> Index:
     return Index(np.array([i for i, _ in items], np.int64), template, hashes[order], places[order])
 
 
-def _consistent(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether equal values on one side always meet equal values on the other."""
-    pairs = len(np.unique(np.stack([a, b]), axis=1).T)
-    return pairs == len(np.unique(a)) == len(np.unique(b))
+def _consistent(asked: np.ndarray, given: np.ndarray) -> bool:
+    """Whether equal values of the question always meet equal values of the text."""
+    return len(np.unique(np.stack([asked, given]), axis=1).T) == len(np.unique(asked))
 
 
 def _chains(place: np.ndarray, here: np.ndarray, size: int) -> list[tuple[int, np.ndarray]]:

@@ -62,3 +62,8 @@ def test_copies_with_words_put_in_or_left_out():
 def test_numbers_in_words_are_numbers():
     q = "The farmer sold 25 boxes of pears in the morning and 25 boxes of plums before the shop was closed at night"
     assert held(q, q.replace("25 boxes of pears", "twenty-five boxes of pears")) == [True]
+
+
+def test_different_numbers_may_become_equal():
+    q = "In the kitchen there are 3 green apples and 5 yellow pears in a basket. How much fruit is in the basket now?"
+    assert held(q, q.replace("3", "4").replace("5", "4"), q[:75] + " by 9 and 9 or 8") == [True, True]
