@@ -8,9 +8,10 @@ filled consistently: equal values in the copied part of the question stand for e
 the document. Different ones may have become equal by chance.
 
 The benchmark is the query set. It is held in blocks of at most ``BLOCK_ITEMS`` questions, each
-compared with all documents, so memory is bounded however long the benchmark is. Questions of
-fewer words than a window match nothing; null texts are empty; repeated rows are searched one
-by one.
+compared with all documents, so memory is bounded however long the benchmark is. Questions too
+short or too full of numbers for templates are looked up by their exact words. Those of one or
+two words match nothing, as any prose holds them; null texts are empty; repeated rows are
+searched one by one.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from tessera.sources.tables import read_table
 
 WIDTH = 5
 MIN_COVERED = 0.6
-MIN_PLAIN = 3  # words of a window that are not placeholders
+MIN_PLAIN = 3  # words of a window that are not placeholders, and of the shortest question
 MAX_EDIT = 5  # words put in or left out at one place of a copy
 BLOCK_ITEMS = 50_000
 
@@ -96,6 +97,14 @@ def to_template(data: np.ndarray, bounds: np.ndarray) -> Template:
     return Template(Words(w.data, bounds, start, end, canonical, text, np.searchsorted(text, np.arange(len(bounds)))), kind, value)
 
 
+def exact_words(data: np.ndarray, bounds: np.ndarray) -> Template:
+    """The words of the texts as they are, numbers marked."""
+    w = split_words(data, bounds, Separators.SIGNS)
+    digits = np.concatenate([[0], np.cumsum((data >= 0x30) & (data <= 0x39))])
+    number = (digits[w.end] - digits[w.start] == w.end - w.start) | np.isin(w.hash, hash_words(list(NUMBERS)))
+    return Template(w, np.where(number, NUMBER, PLAIN), w.hash)
+
+
 def _windows(t: Template) -> tuple[np.ndarray, np.ndarray]:
     hashes, at = windows(t.words, WIDTH)
     plain = np.concatenate([[0], np.cumsum(t.kind == PLAIN)])
@@ -104,21 +113,41 @@ def _windows(t: Template) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Index(NamedTuple):
-    """Windows of a block of questions, sorted by hash, with their place in ``template``."""
+    """Windows of ``width`` words of a block of questions, sorted by hash, with their place in
+    ``template``; ``exact``: of the words as they are."""
 
     items: np.ndarray
     template: Template
     hashes: np.ndarray
     places: np.ndarray
+    width: int
+    exact: bool
 
 
-def build_index(items: list[tuple[int, str]]) -> Index:
+def build_index(items: list[tuple[int, str]]) -> list[Index]:
+    """The questions' template windows, and exact ones of those that templates cannot find."""
     texts = [(t or "").encode() for _, t in items]
     bounds = np.cumsum([0, *map(len, texts)])
-    template = to_template(np.frombuffer(b"".join(texts), np.uint8), bounds)
+    data, ids = np.frombuffer(b"".join(texts), np.uint8), np.array([i for i, _ in items], np.int64)
+
+    def index(template: Template, hashes: np.ndarray, places: np.ndarray, width: int, exact: bool) -> Index:
+        order = np.argsort(hashes, kind="stable")
+        return Index(ids, template, hashes[order], places[order], width, exact)
+    template = to_template(data, bounds)
     hashes, places = _windows(template)
-    order = np.argsort(hashes, kind="stable")
-    return Index(np.array([i for i, _ in items], np.int64), template, hashes[order], places[order])
+    # A first word may be taken for a name where a text goes on with it, so its window does not count.
+    sure = places[places > template.words.first[template.words.text[places]]]
+    told = np.bincount(template.words.text[sure], np.minimum(np.diff(sure, prepend=-WIDTH), WIDTH), len(items))
+    weak = told < MIN_COVERED * np.diff(template.words.first)
+    found = [index(template, hashes, places, WIDTH, False)]
+    exact = exact_words(data, bounds)
+    sizes = np.diff(exact.words.first)
+    for width in range(MIN_PLAIN, WIDTH + 1):
+        hashes, places = windows(exact.words, width)
+        wanted = (weak & (np.minimum(sizes, WIDTH) == width))[exact.words.text[places]]
+        if wanted.any():
+            found.append(index(exact, hashes[wanted], places[wanted], width, True))
+    return found
 
 
 def _consistent(asked: np.ndarray, given: np.ndarray) -> bool:
@@ -126,18 +155,18 @@ def _consistent(asked: np.ndarray, given: np.ndarray) -> bool:
     return len(np.unique(np.stack([asked, given]), axis=1).T) == len(np.unique(asked))
 
 
-def _chains(place: np.ndarray, here: np.ndarray, size: int) -> list[tuple[int, np.ndarray]]:
-    """``(words covered, hits)`` of the longest chains. Hits are windows at ``place`` in a question
-    of ``size`` words and ``here`` in a text, in order of ``here``. Along a chain both rise, and
+def _chains(place: np.ndarray, here: np.ndarray, size: int, width: int) -> list[tuple[int, np.ndarray]]:
+    """``(words covered, hits)`` of the longest chains. Hits are windows of ``width`` words at ``place``
+    in a question of ``size`` words and ``here`` in a text, in order of ``here``. Along a chain both rise, and
     their distance changes by ``MAX_EDIT`` words at most from one hit to the next."""
-    covered, before, last = np.full(len(place), WIDTH), np.full(len(place), -1), np.ones(len(place), bool)
+    covered, before, last = np.full(len(place), width), np.full(len(place), -1), np.ones(len(place), bool)
     low, high = np.searchsorted(here, here - size - MAX_EDIT), np.searchsorted(here, here)
     for j in range(len(place)):
         step = place[j] - place[low[j]:high[j]]
         edit = np.abs(here[j] - here[low[j]:high[j]] - step)
         fits = np.flatnonzero((step > 0) & (edit <= MAX_EDIT))
         if len(fits):
-            total = covered[low[j] + fits] + np.minimum(step[fits], WIDTH)
+            total = covered[low[j] + fits] + np.minimum(step[fits], width)
             i = np.lexsort((fits, -edit[fits], total))[-1]  # of equal ones the nearest, so that no hit is left out
             covered[j], before[j] = total[i], low[j] + fits[i]
             last[before[j]] = False
@@ -150,41 +179,50 @@ def _chains(place: np.ndarray, here: np.ndarray, size: int) -> list[tuple[int, n
     return found
 
 
-def find_items(column: pa.Array, index: Index) -> list[list[dict]]:
-    """The questions of ``index`` that each text of ``column`` holds."""
+def _search(t: Template, index: Index, best: dict[tuple[int, int], tuple[float, bool]]) -> None:
+    """Puts into ``best``, by text and question, the share covered and whether values are the same."""
+    width, sizes = index.width, np.diff(index.template.words.first)
+    hashes, at = windows(t.words, width) if index.exact else _windows(t)
+    left, right = np.searchsorted(index.hashes, hashes, "left"), np.searchsorted(index.hashes, hashes, "right")
+    hit = np.flatnonzero(right > left)
+    n = (right - left)[hit]
+    place = index.places[np.repeat(left[hit], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
+    here = np.repeat(at[hit], n)
+    item, text = index.template.words.text[place], t.words.text[here]
+    order = np.lexsort((place, item, text))
+    item, text, place, here = item[order], text[order], place[order], here[order]
+    if not len(item):
+        return
+    # Only where all hits together cover enough can a chain of them do so.
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(item) != 0)]))
+    step = np.minimum(np.diff(place, prepend=place[0] - width), width)
+    step[new] = width
+    ends = np.append(new[1:], len(item))
+    for g in np.flatnonzero(np.add.reduceat(step, new) >= MIN_COVERED * sizes[item[new]]):
+        i, d = item[new[g]], text[new[g]]
+        hits = new[g] + np.lexsort((place[new[g]:ends[g]], here[new[g]:ends[g]]))
+        whole = index.template.kind[index.template.words.first[i]:index.template.words.first[i + 1]]
+        for covered, chain in _chains(place[hits], here[hits], sizes[i], width):
+            slots, first = np.unique(place[hits[chain]][:, None] + np.arange(width), return_index=True)
+            other = (here[hits[chain]][:, None] + np.arange(width)).ravel()[first]
+            filled = index.template.kind[slots] != PLAIN
+            if filled.all() and (whole == PLAIN).any():
+                continue  # a row of numbers alone is not the question about them
+            asked, given = index.template.value[slots[filled]], t.value[other[filled]]
+            if _consistent(asked, given):
+                best[d, i] = max(best.get((d, i), (0.0, False)), (float(covered / sizes[i]), bool((asked == given).all())))
+
+
+def find_items(column: pa.Array, indexes: list[Index]) -> list[list[dict]]:
+    """The questions of ``indexes`` that each text of ``column`` holds."""
     found: list[list[dict]] = [[] for _ in range(len(column))]
-    sizes = np.diff(index.template.words.first)
     for lo, _, data, bounds in pieces(column):
-        t = to_template(data, bounds)
-        hashes, at = _windows(t)
-        left, right = np.searchsorted(index.hashes, hashes, "left"), np.searchsorted(index.hashes, hashes, "right")
-        hit = np.flatnonzero(right > left)
-        n = (right - left)[hit]
-        place = index.places[np.repeat(left[hit], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
-        here = np.repeat(at[hit], n)
-        item, text = index.template.words.text[place], t.words.text[here]
-        order = np.lexsort((place, item, text))
-        item, text, place, here = item[order], text[order], place[order], here[order]
-        if not len(item):
-            continue
-        # Only where all hits together cover enough can a chain of them do so.
-        new = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(item) != 0)]))
-        step = np.minimum(np.diff(place, prepend=place[0] - WIDTH), WIDTH)
-        step[new] = WIDTH
-        ends = np.append(new[1:], len(item))
         best: dict[tuple[int, int], tuple[float, bool]] = {}
-        for g in np.flatnonzero(np.add.reduceat(step, new) >= MIN_COVERED * sizes[item[new]]):
-            i, d = item[new[g]], text[new[g]]
-            hits = new[g] + np.lexsort((place[new[g]:ends[g]], here[new[g]:ends[g]]))
-            for covered, chain in _chains(place[hits], here[hits], sizes[i]):
-                slots, first = np.unique(place[hits[chain]][:, None] + np.arange(WIDTH), return_index=True)
-                other = (here[hits[chain]][:, None] + np.arange(WIDTH)).ravel()[first]
-                filled = index.template.kind[slots] != PLAIN
-                asked, given = index.template.value[slots[filled]], t.value[other[filled]]
-                if _consistent(asked, given):
-                    best[d, i] = max(best.get((d, i), (0.0, False)), (float(covered / sizes[i]), bool((asked == given).all())))
+        template, exact = to_template(data, bounds), exact_words(data, bounds) if len(indexes) > 1 else None
+        for index in indexes:
+            _search(exact if index.exact else template, index, best)
         for (d, i), (share, same) in sorted(best.items()):
-            found[lo + d].append({"item_id": int(index.items[i]), "covered": share, "same_values": same})
+            found[lo + d].append({"item_id": int(indexes[0].items[i]), "covered": share, "same_values": same})
     return found
 
 
@@ -195,12 +233,12 @@ def leaked_items(benchmark: DataFrame) -> Column:
     keyed = benchmark.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(blocks, 1))).alias("block"))
 
     def search(block: int) -> Column:
-        index = build_index([(r["item_id"], r["text"]) for r in keyed.filter(F.col("block") == block).orderBy("item_id", "text").collect() if r["item_id"] is not None])
+        indexes = build_index([(r["item_id"], r["text"]) for r in keyed.filter(F.col("block") == block).orderBy("item_id", "text").collect() if r["item_id"] is not None])
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("covered", pa.float64()), ("same_values", pa.bool_())]))
 
         @F.arrow_udf(FOUND)
         def find(text: pa.Array) -> pa.Array:
-            return pa.array(find_items(text, index), kind)
+            return pa.array(find_items(text, indexes), kind)
         return find(F.col("text"))
     return reduce(F.concat, map(search, range(max(blocks, 1))))
 

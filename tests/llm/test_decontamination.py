@@ -67,3 +67,8 @@ def test_numbers_in_words_are_numbers():
 def test_different_numbers_may_become_equal():
     q = "In the kitchen there are 3 green apples and 5 yellow pears in a basket. How much fruit is in the basket now?"
     assert held(q, q.replace("3", "4").replace("5", "4"), q[:75] + " by 9 and 9 or 8") == [True, True]
+
+
+def test_short_questions_and_those_full_of_numbers():
+    for q in ["What is 12 + 7 * 3 - 4?", "Who wrote Hamlet?", "Name the largest planet.", "Sort 9, 4, 7, 1, 8, 3, 2, 6, 5, 10 and 12."]:
+        assert held(q, FILLER + q + " " + FILLER, f"1) {q}", FILLER, "12 7 3 4 and 9, 4, 7, 1, 8, 3, 2, 6, 5, 10") == [True, True, False, False], q
