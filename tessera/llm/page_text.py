@@ -6,7 +6,8 @@ form an equivalence class; the classes that most pages have are the host's templ
 by the order in which they stand. Among its elements the one that holds the article is chosen:
 an article or main element, or else the innermost one that holds most of the hosts' text.
 What that slot contains on a page is the page's text, without the menus, forms, notices,
-adverts and comments inside it.
+adverts and comments inside it. What stands around it excludes nothing: a form may hold the
+whole page, and a body may be of class "no-sidebar".
 
 Vectors are never gathered: their sum of hashes is as good for telling them apart, and adds up
 in any order, so a host with a third of all pages is summed like any other.
@@ -40,20 +41,21 @@ MAIN = ("article", "main")
 ASIDE_TAGS = frozenset("nav header footer aside form button menu dialog head".split())
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner promo sponsor sponsored cookie cookies consent notice notices popup modal newsletter "
                         "subscribe share social sidebar related comment comments disqus breadcrumb breadcrumbs menu nav navigation navbar footer header".split())
+MENU = 1 << 20  # weight of an aside that never holds a whole page, among others of weight 1
 MIN_SUPPORT = 0.5
 MIN_TEXT_SHARE = 0.6
 
 
-def events(page: str) -> Iterator[tuple[str, str, bool]]:
-    """``(kind, value, aside)`` of a page in order. Kinds: ``text``, ``open`` and ``close`` (value:
-    the structure token) and ``break`` (a tag that has no end). ``aside``: inside something
-    that is not the article's own text."""
-    stack: list[tuple[str, str, bool]] = []
+def events(page: str) -> Iterator[tuple[str, str, int, int]]:
+    """``(kind, value, around, own)`` of a page in order. Kinds: ``text``, ``open`` and ``close``
+    (value: the structure token) and ``break`` (a tag that has no end). ``around``: weight of
+    the elements around it that are not an article's own text; ``own``: its own weight."""
+    stack: list[tuple[str, str, int, int]] = []
+    inside = lambda: stack[-1][2] + stack[-1][3] if stack else 0
     done = 0
     for m in TOKEN.finditer(page):
-        aside = bool(stack) and stack[-1][2]
         if m.start() > done:
-            yield "text", page[done:m.start()], aside
+            yield "text", page[done:m.start()], inside(), 0
         done = m.end()
         if not m[3]:
             continue
@@ -61,40 +63,47 @@ def events(page: str) -> Iterator[tuple[str, str, bool]]:
         if m[2]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is None:
-                yield "break", tag, aside
+                yield "break", tag, inside(), 0
             while depth is not None and len(stack) > depth:
-                closed = stack.pop()
-                yield "close", closed[1], closed[2]
+                yield "close", *stack.pop()[1:]
         elif tag in VOID or m[4].endswith("/"):
-            yield "break", tag, aside
+            yield "break", tag, inside(), 0
         else:
             if tag in ("p", "li", "b") and stack and stack[-1][0] == tag:
-                closed = stack.pop()
-                yield "close", closed[1], closed[2]
+                yield "close", *stack.pop()[1:]
             names = re.split(r"[^a-z0-9]+", " ".join(x for c in _CLASS.findall(m[4]) for x in c if x).lower()) if m[4] else []
-            aside = bool(stack) and stack[-1][2] or tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names)
+            own = MENU if tag in ASIDE_TAGS and tag != "form" else int(tag == "form" or not ASIDE_NAMES.isdisjoint(names))
             token = f"{tag}.{first}" if (first := next(filter(None, names), "")) else tag
-            stack.append((tag, token, aside))
-            yield "open", token, aside
+            stack.append((tag, token, inside(), own))
+            yield "open", *stack[-1][1:]
     if done < len(page):
-        yield "text", page[done:], bool(stack) and stack[-1][2]
+        yield "text", page[done:], inside(), 0
     while stack:
-        closed = stack.pop()
-        yield "close", closed[1], closed[2]
+        yield "close", *stack.pop()[1:]
+
+
+def page_level(tokens: list[tuple[str, str, int, int]]) -> int:
+    """Weight of the elements that hold all text of a page, which so are no asides."""
+    level = min((around for kind, value, around, _ in tokens if kind == "text" and not value.isspace()), default=0)
+    return level if level < MENU else 0
 
 
 def main_text(page: str, slot: str | None) -> str:
     """Text inside the element ``slot``; its blocks in page order, joined by one space."""
     tokens = list(events(page))
-    present = {v for k, v, _ in tokens if k == "open"}
-    if slot not in present:
-        slot = next((v for k, v, _ in tokens if k == "open" and v.split(".")[0] in MAIN), None)
-    inside, blocks = int(slot is None), [[]]
-    for kind, value, aside in tokens:
+    opened = [(around, value) for kind, value, around, _ in tokens if kind == "open"]
+    if not any(value == slot for _, value in opened):
+        slot = min((o for o in opened if o[1].split(".")[0] in MAIN), key=lambda o: o[0], default=(0, None))[1]
+    # Of several such elements, those inside an aside are teasers or comments.
+    outer = min((around for around, value in opened if value == slot), default=0)
+    inside, level, blocks = int(slot is None), page_level(tokens), [[]]
+    for kind, value, around, own in tokens:
         if kind in ("open", "close") and value == slot:
+            if kind == "open" and not inside:
+                level = outer + own if around == outer else -1
             inside += 1 if kind == "open" else -1
         if kind == "text":
-            if inside and not aside:
+            if inside and around <= level:
                 blocks[-1].append(value)
         elif value.split(".")[0] not in INLINE:
             blocks.append([])
@@ -117,9 +126,11 @@ def token_vectors(pages: DataFrame) -> DataFrame:
             for url, page in zip(batch.column(0), batch.column(1), strict=True):
                 page, host = page.as_py() or "", host_of(url.as_py())
                 number, places, chars, total, opened = {}, {}, {}, 0, []
-                for i, (kind, value, aside) in enumerate(events(page)):
+                tokens = list(events(page))
+                level = page_level(tokens)
+                for i, (kind, value, around, _) in enumerate(tokens):
                     if kind == "text":
-                        total += 0 if aside else len(value)
+                        total += len(value) if around <= level else 0
                     elif kind == "open":
                         number[value] = number.get(value, 0) + 1
                         places.setdefault(value, i)

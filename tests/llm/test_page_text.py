@@ -29,6 +29,16 @@ def test_unmarked_articles_are_deduced_from_the_host(spark):
     assert texts(spark, [("https://u@Host.example:80/x", page(i)) for i in range(5)]) == [(WORDS * (i + 1)).strip() for i in range(5)]
 
 
+def test_what_holds_the_page_excludes_nothing(spark):
+    article = '<article><p>one</p><form>name</form><div class="share">send</div><p>two</p></article><aside><article>three</article></aside>'
+    pages = []
+    for i, (start, end) in enumerate([('<body class="no-sidebar">', ""), ('<body><form id="aspnetForm">', "</form>"), ('<body class="header-fixed"><div class="has-sidebar">', "</div>")]):
+        pages += [(f"http://h{i}.example/{k}", HEAD.replace("<body>", start) + article + end + FOOT) for k in range(2)]
+    assert texts(spark, pages) == ["one two"] * 6
+    story = lambda i: HEAD.replace("<nav>", "<form><nav>") + f'<div class="story"><p>{WORDS * (i + 1)}</p></div></form>' + FOOT
+    assert texts(spark, [("http://h.example/x", story(i)) for i in range(3)]) == [(WORDS * (i + 1)).strip() for i in range(3)]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text only", "<article>", "a < b <p>c</q> d", "<p>" * 20_000 + "x", "<div>" * 3000 + "deep", "<!-- open", "<a title=\"never closed>x", HEAD]
     found = texts(spark, [(None if i % 2 else "odd url", p) for i, p in enumerate(pages)])
