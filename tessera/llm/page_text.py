@@ -4,7 +4,8 @@ Every page is a row of structure tokens (a tag with its first class). Over a hos
 token has an occurrence vector: how often it stands on which page. Tokens with the same vector
 form an equivalence class; the classes that most pages have are the host's template, nested
 by the order in which they stand. Among its elements the one that holds the article is chosen:
-an article or main element, or else the innermost one that holds most of the hosts' text.
+an article or main element, or else the innermost one that holds all text that differs between
+the host's pages by more than its numbers.
 What that slot contains on a page is the page's text, without the menus, forms, notices,
 adverts and comments inside it. What stands around it excludes nothing: a form may hold the
 whole page, and a body may be of class "no-sidebar".
@@ -43,7 +44,7 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner promo sponso
                         "subscribe share social sidebar related comment comments disqus breadcrumb breadcrumbs menu nav navigation navbar footer header".split())
 MENU = 1 << 20  # weight of an aside that never holds a whole page, among others of weight 1
 MIN_SUPPORT = 0.5
-MIN_TEXT_SHARE = 0.6
+_DIGITS = re.compile(r"\d+")
 
 
 def events(page: str) -> Iterator[tuple[str, str, int, int]]:
@@ -118,48 +119,66 @@ def host_of(url: str | None) -> str:
 
 def token_vectors(pages: DataFrame) -> DataFrame:
     """Per host and structure token: ``pages`` that have it, ``vector`` (sum of hashes of page
-    and count), mean ``place`` on the page, and ``chars`` of text inside it. The token ``""``
-    stands for the whole page."""
+    and count) and mean ``place`` on the page. Of the text right inside it: whether it ``varies``,
+    and the first and last path (``low``, ``high``) of elements that hold all of it on a page.
+    The token ``""`` stands for the whole page."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[tuple[str, str], list[int]] = {}
+            seen: dict[tuple[str, str], list] = {}
             for url, page in zip(batch.column(0), batch.column(1), strict=True):
                 page, host = page.as_py() or "", host_of(url.as_py())
-                number, places, chars, total, opened = {}, {}, {}, 0, []
+                number, places, said, holders, path = {}, {}, {}, {}, []
                 tokens = list(events(page))
                 level = page_level(tokens)
                 for i, (kind, value, around, _) in enumerate(tokens):
-                    if kind == "text":
-                        total += len(value) if around <= level else 0
+                    block = kind != "text" and value.split(".")[0] not in INLINE
+                    if kind == "text" and around <= level and not value.isspace():
+                        token = path[-1] if path else ""
+                        said.setdefault(token, []).append(_DIGITS.sub("0", value))
+                        held = holders.setdefault(token, path[:])
+                        del held[next((n for n, (a, b) in enumerate(zip(held, path)) if a != b), min(len(held), len(path))):]
                     elif kind == "open":
                         number[value] = number.get(value, 0) + 1
                         places.setdefault(value, i)
-                        opened.append(total)
-                    elif kind == "close":
-                        chars[value] = chars.get(value, 0) + total - opened.pop()
+                        if block:
+                            path.append(value)
+                    elif kind == "close" and block:
+                        path.pop()
                 key = xxhash.xxh64_intdigest(page)
                 for token in ["", *number]:
-                    row = seen.setdefault((host, token), [0, 0, 0, 0])
                     mark = xxhash.xxh64_intdigest(f"{key}:{number.get(token, 1)}") >> 24  # sums of 2^23 pages and more fit a long
-                    row[:] = row[0] + 1, row[1] + mark, row[2] + places.get(token, 0), row[3] + (chars.get(token, 0) if token else total)
+                    text = xxhash.xxh64_intdigest("\n".join(said.get(token, ()))) >> 1
+                    held = "".join(f"{h}\n" for h in holders[token]) if token in holders else None
+                    row = seen.setdefault((host, token), [0, 0, 0, text, text, held, held])
+                    row[:3] = row[0] + 1, row[1] + mark, row[2] + places.get(token, 0)
+                    row[3:5] = min(row[3], text), max(row[4], text)
+                    if held is not None:
+                        row[5:] = (held, held) if row[5] is None else (min(row[5], held), max(row[6], held))
             keys, rows = list(seen), list(seen.values())
             yield pa.RecordBatch.from_pydict({"host": pa.array([k[0] for k in keys], pa.string()), "token": pa.array([k[1] for k in keys], pa.string())} | {
-                c: pa.array([r[i] for r in rows], pa.int64()) for i, c in enumerate(("pages", "vector", "place", "chars"))})
-    parts = pages.select("url", "html").mapInArrow(count, "host string, token string, pages long, vector long, place long, chars long")
-    sums = parts.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in ("pages", "vector", "place", "chars")])
-    return sums.withColumn("place", F.col("place") / F.col("pages"))
+                c: pa.array([r[i] for r in rows], pa.int64() if i < 5 else pa.string()) for i, c in enumerate(("pages", "vector", "place", "least", "most", "low", "high"))})
+    parts = pages.select("url", "html").mapInArrow(count, "host string, token string, pages long, vector long, place long, least long, most long, low string, high string")
+    return parts.groupBy("host", "token").agg(
+        F.sum("pages").alias("pages"), F.sum("vector").alias("vector"), (F.sum("place") / F.sum("pages")).alias("place"),
+        (F.min("least") < F.max("most")).alias("varies"), F.min("low").alias("low"), F.max("high").alias("high"))
 
 
 def host_slots(vectors: DataFrame) -> DataFrame:
     """``host, slot``: the template element that holds each host's articles."""
-    classes = vectors.groupBy("host", "pages", "vector").agg(F.collect_list(F.struct("place", "token", "chars")).alias("tokens"))
-    templates = classes.groupBy("host").agg(F.max("pages").alias("all"), F.collect_list(F.struct("pages", "tokens")).alias("classes"),
-                                            F.max(F.aggregate("tokens", F.lit(0).cast("long"), lambda m, t: F.greatest(m, t["chars"]))).alias("chars"))
-    frequent = F.flatten(F.transform(F.filter("classes", lambda c: c["pages"] >= MIN_SUPPORT * F.col("all")), lambda c: c["tokens"]))
-    nested = templates.select("host", "chars", F.sort_array(frequent).alias("template"))
+    classes = vectors.groupBy("host", "pages", "vector").agg(F.collect_list(F.struct("place", "token", "pages", "varies", "low", "high")).alias("tokens"))
+    templates = classes.groupBy("host").agg(F.max("pages").alias("all"), F.flatten(F.collect_list("tokens")).alias("tokens"))
+    frequent = lambda t: t["pages"] >= MIN_SUPPORT * F.col("all")
+    nested = templates.withColumns({"template": F.sort_array(F.filter("tokens", frequent)), "texts": F.filter("tokens", lambda t: t["low"].isNotNull())})
     named = F.filter("template", lambda t: F.split(t["token"], r"\.")[0].isin(*MAIN))
-    full = F.filter("template", lambda t: (t["token"] != "") & ~F.split(t["token"], r"\.")[0].isin("p", "b", "br") & (t["chars"] >= MIN_TEXT_SHARE * F.col("chars")))
-    return nested.select("host", F.coalesce(F.get(named, F.lit(0))["token"], F.try_element_at(full, F.lit(-1))["token"]).alias("slot"))
+    # Pages that are all alike do not tell what varies: then all text counts.
+    varying = F.filter("texts", lambda t: t["varies"] | ~frequent(t))
+    nested = nested.withColumn("slot", F.get(named, F.lit(0))["token"]).withColumn("texts", F.when(F.size(varying) > 0, varying).otherwise(F.col("texts")))
+    # What the first and the last path in order share, all paths share.
+    ends = nested.select("host", "slot", "template", F.split(F.array_min("texts.low"), "\n").alias("low"), F.split(F.array_max("texts.high"), "\n").alias("high"))
+    parts = F.array_position(F.zip_with("low", "high", lambda a, b: a.eqNullSafe(b) & (a != "")), False)
+    shared = F.slice("low", F.lit(1), F.greatest(parts - 1, F.lit(0)).cast("int"))
+    holders = F.filter(shared, lambda x: F.array_contains(F.col("template.token"), x) & ~F.split(x, r"\.")[0].isin("p", "b", "br"))
+    return ends.select("host", F.coalesce("slot", F.try_element_at(holders, F.lit(-1))).alias("slot"))
 
 
 def extract(pages: DataFrame) -> DataFrame:

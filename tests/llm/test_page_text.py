@@ -29,6 +29,13 @@ def test_unmarked_articles_are_deduced_from_the_host(spark):
     assert texts(spark, [("https://u@Host.example:80/x", page(i)) for i in range(5)]) == [(WORDS * (i + 1)).strip() for i in range(5)]
 
 
+def test_unmarked_articles_of_several_parts_are_kept_whole(spark):
+    names = ["river", "stone", "cloud", "grass"]
+    page = lambda n: HEAD + (f'<div class="top">Issue 7</div><div class="content"><div class="lead"><p>{n} lead</p></div>'
+                             f'<div class="body"><p>{n} {WORDS}</p></div></div><div class="low">The end</div>') + FOOT
+    assert texts(spark, [("http://h.example/x", page(n)) for n in names]) == [f"{n} lead {n} {WORDS}".strip() for n in names]
+
+
 def test_what_holds_the_page_excludes_nothing(spark):
     article = '<article><p>one</p><form>name</form><div class="share">send</div><p>two</p></article><aside><article>three</article></aside>'
     pages = []
