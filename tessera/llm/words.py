@@ -133,3 +133,10 @@ def windows(words: Words, width: int, short: bool = False) -> tuple[np.ndarray,
             extra[here] = mix(extra[here] * np.uint64(_MULTIPLIER) + words.hash[words.first[few[here]] + i])
         hashes, at = np.concatenate([hashes, mix(extra + sizes[few].astype(np.uint64))]), np.concatenate([at, words.first[few]])
     return hashes, at
+
+
+def strings_at(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """Every ``data[start:end]`` as a string."""
+    offsets = np.concatenate([[0], np.cumsum(end - start)])
+    place = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)
+    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[place].tobytes())).cast(pa.string())
