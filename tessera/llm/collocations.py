@@ -69,13 +69,12 @@ def count_words(docs: DataFrame) -> DataFrame:
     return stored(rows.groupBy("lang", "word", "id").agg(F.sum("n").alias("n")))
 
 
-def _lists(ids: np.ndarray, row: np.ndarray, rows: int) -> pa.RecordBatch:
-    """One list of ids per row. Gaps follow each other once at most and never begin a list."""
+def _lists(ids: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    """One list of ids per row. Gaps follow each other once at most."""
     keep = ids != GAP
     keep[1:] |= (ids[:-1] != GAP) & (row[1:] == row[:-1])
     offsets = np.searchsorted(row[keep], np.arange(rows + 1)).astype(np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[keep].view(np.int64)))
-    return pa.RecordBatch.from_arrays([lists.filter(pa.array(np.diff(offsets) > 1))], ["ids"])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[keep].view(np.int64)))
 
 
 def word_places(docs: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -89,47 +88,73 @@ def word_places(docs: DataFrame, frequent: Broadcast) -> DataFrame:
                 ids = np.where(bloom.may_hold(frequent.value, ids), ids, GAP)
                 piece = np.cumsum(is_break[words.data])[words.start] if len(ids) else ids
                 ends = np.flatnonzero((piece[1:] != piece[:-1]) & (words.text[1:] == words.text[:-1])) + 1
-                yield _lists(np.insert(ids, ends, GAP), np.insert(words.text, ends, words.text[ends]), len(words.bounds) - 1)
-    return docs.select("lang", "text").mapInArrow(place, "ids array<long>")
+                lists = _lists(np.insert(ids, ends, GAP), np.insert(words.text, ends, words.text[ends]), len(words.bounds) - 1)
+                yield pa.RecordBatch.from_arrays([lists], ["ids"])
+    return docs.select("lang", "text").mapInArrow(place, "ids array<long>").filter(F.size("ids") > 1).select(
+        F.monotonically_increasing_id().alias("row"), "ids")
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
-    """Merge-joins neighbouring places: ``(ids, longer, row, rows)``, where ``longer`` is the id of the
-    phrase one word longer that starts at the place, or a gap."""
+class Joined(NamedTuple):
+    """Neighbouring places of some texts, merge-joined. At each place: its phrase's id in ``ids``, the text's
+    number in ``text``, and in ``longer`` the id of the phrase one word longer that starts there, or a gap."""
+
+    ids: np.ndarray
+    longer: np.ndarray
+    text: np.ndarray
+    row: pa.Array
+
+    def rows(self, at: np.ndarray) -> np.ndarray:
+        return self.row.to_numpy()[self.text[at]]
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[Joined]:
     for batch in batches:
-        lists = batch.column(0)
+        lists = batch.column(1)
         ids = lists.flatten().to_numpy().view(np.uint64)
-        row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+        text = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
         longer = np.zeros_like(ids)
-        both = np.flatnonzero((ids[:-1] != GAP) & (ids[1:] != GAP) & (row[1:] == row[:-1]))
+        both = np.flatnonzero((ids[:-1] != GAP) & (ids[1:] != GAP) & (text[1:] == text[:-1]))
         longer[both] = mix(ids[both] * np.uint64(0x9E3779B97F4A7C15) + ids[both + 1]) | np.uint64(1)
-        yield ids, longer, row, len(lists)
+        yield Joined(ids, longer, text, batch.column(0))
 
 
 def count_longer(places: DataFrame) -> DataFrame:
-    """``id, n`` of every phrase one word longer than those of ``places``."""
+    """``id, n, row`` of every phrase one word longer than those of ``places``; ``row`` is the first to hold it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, longer, _, _ in _joined(batches):
-            found, n = np.unique(longer[longer != GAP], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"id": found.view(np.int64), "n": n})
-    return places.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+        for j in _joined(batches):
+            found, at, n = np.unique(j.longer, return_index=True, return_counts=True)
+            real = found != GAP
+            yield pa.RecordBatch.from_pydict({"id": found[real].view(np.int64), "n": n[real], "row": j.rows(at[real])})
+    return places.mapInArrow(count, "id long, n long, row long").groupBy("id").agg(F.sum("n").alias("n"), F.min("row").alias("row"))
 
 
 def longer_places(places: DataFrame, frequent: Broadcast) -> DataFrame:
     """The relation of the next length: ``places`` of its frequent phrases."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, longer, row, rows in _joined(batches):
-            yield _lists(np.where(bloom.may_hold(frequent.value, longer), longer, GAP), row, rows)
-    return places.mapInArrow(keep, "ids array<long>")
+        for j in _joined(batches):
+            ids = np.where(bloom.may_hold(frequent.value, j.longer), j.longer, GAP)
+            yield pa.RecordBatch.from_arrays([j.row, _lists(ids, j.text, len(j.row))], ["row", "ids"])
+    return places.mapInArrow(keep, "row long, ids array<long>").filter(F.size("ids") > 1)
+
+
+def _told_by(ids: np.ndarray, row: np.ndarray) -> np.ndarray:
+    return mix(ids ^ mix(row.view(np.uint64) + np.uint64(1)))
+
 
+def parts(places: DataFrame, counts: DataFrame) -> DataFrame:
+    """``id, head, tail``: the phrases of ``counts`` (id, row), without their last and first word. Each is
+    told by its own row alone, however many rows hold it."""
+    @F.arrow_udf("long")
+    def key(ids: pa.Array, row: pa.Array) -> pa.Array:
+        return pa.array(_told_by(ids.to_numpy().view(np.uint64), row.to_numpy()).view(np.int64))
+    tellers = _filter(counts.select(key("id", "row").alias("id")))
 
-def parts(places: DataFrame, frequent: Broadcast) -> DataFrame:
-    """``id, head, tail``: frequent phrases of the next length, without their last and first word."""
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, longer, _, _ in _joined(batches):
-            found, at = np.unique(longer, return_index=True)
-            at = at[(found != GAP) & bloom.may_hold(frequent.value, found)]
-            yield pa.RecordBatch.from_pydict({"id": longer[at].view(np.int64), "head": ids[at].view(np.int64), "tail": ids[at + 1].view(np.int64)})
+        for j in _joined(batches):
+            at = np.flatnonzero(j.longer != GAP)
+            at = at[bloom.may_hold(tellers.value, _told_by(j.longer[at], j.rows(at)))]
+            at = at[np.unique(j.longer[at], return_index=True)[1]]
+            yield pa.RecordBatch.from_pydict({"id": j.longer[at].view(np.int64), "head": j.ids[at].view(np.int64), "tail": j.ids[at + 1].view(np.int64)})
     return places.mapInArrow(tell, "id long, head long, tail long").dropDuplicates(["id"])
 
 
@@ -147,14 +172,13 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, limits: Limits) -> DataF
     phrases, places = level, stored(word_places(docs, _filter(level)))
     for n_words in range(2, limits.words + 1):
         counts = stored(count_longer(places).filter(F.col("n") >= limits.count))
-        frequent = _filter(counts)
         heads = level.select(F.col("id").alias("head"), "lang", F.col("phrase").alias("start"))
         tails = level.select(F.col("id").alias("tail"), F.substring_index("phrase", " ", -1).alias("last"))
-        level = stored(parts(places, frequent).join(counts, "id").join(heads, "head").join(tails, "tail").select(
+        level = stored(parts(places, counts).join(counts, "id").join(heads, "head").join(tails, "tail").select(
             "lang", F.concat_ws(" ", "start", "last").alias("phrase"), F.lit(n_words).alias("n_words"), "id", "head", "tail", "n"))
         phrases = phrases.union(level)
         if n_words < limits.words:
-            places = stored(longer_places(places, frequent))
+            places = stored(longer_places(places, _filter(counts)))
     return phrases
 
 
