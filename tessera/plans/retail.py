@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import neighbors
 from tessera.operators import recommend as rec
 from tessera.operators import retail as ops
 from tessera.operators.splits import last_week
+from tessera.session import cut_lineage
 from tessera.sources.tables import Tables
 
 
@@ -140,13 +142,12 @@ def training_vectors(tx: DataFrame) -> DataFrame:
 
 def cosine_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Nine farthest and nine nearest users by cosine distance, with the spread."""
-    return rec.cosine_neighbors(training_vectors(_tx(spark, folder)))
+    return neighbors.cosine_neighbors(cut_lineage(training_vectors(_tx(spark, folder))))
 
 
 def neighbor_profile(spark: SparkSession, folder: str) -> DataFrame:
-    v = training_vectors(_tx(spark, folder))
-    nb = rec.cosine_neighbors(v).where(F.col("mode") == "farthest")
-    return rec.neighbor_profile(nb, v)
+    v = cut_lineage(training_vectors(_tx(spark, folder)))
+    return rec.neighbor_profile(neighbors.farthest_neighbors(v), v)
 
 
 def popular_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,8 +167,8 @@ FROM mw WHERE item_id <> 999999 ORDER BY mean_weight DESC, item_id LIMIT 210
 
 
 def _top5(tx: DataFrame, k: int = 5) -> tuple[DataFrame, DataFrame]:
-    v = training_vectors(tx)
-    spread = rec.user_spread(rec.cosine_neighbors(v))
+    v = cut_lineage(training_vectors(tx))
+    spread = rec.user_spread(neighbors.farthest_neighbors(v))
     return rec.recommend(v, spread, k), v
 
 
