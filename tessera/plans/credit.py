@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import cross_category, map_values, safe_div, safe_log
 from tessera.operators import encoders as enc
+from tessera.operators.fold_encoders import NONE_HELD, encode_levels, level_encodings, level_sums
 from tessera.sources.tables import Tables
 
 CONTRACT_CODES = {"Cash": 1, "Credit Card": 2}
@@ -391,30 +392,45 @@ FROM a2
 """
 
 
-def profile_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide per-application profile table: ratios, contract code, cross category and its
-    first-appearance code, group signal ratios, constant and median fills, encodings."""
-    a = _apps(spark, folder)
-    return build_profile_features(a, training(profiled(a)))
+PROFILE_ENCODINGS = {
+    "status": {"code": "status_code"},
+    "gender": {"rate": "gender_te", "signal": "ratio_gender"},
+    "family_status": {"rate": "family_status_te", "signal": "ratio_family_status"},
+    "education_level": {"rate": "education_level_te", "signal": "ratio_education_level"},
+}
 
 
-def build_profile_features(apps: DataFrame, train: DataFrame, covered_only: bool = True) -> DataFrame:
-    """Profile feature table of ``apps``, every lookup fitted on ``train`` (profiled training
-    rows). ``covered_only`` keeps applications with a profile; otherwise all applications
-    are kept and those without a profile get NULL profile features."""
+def profile_columns(apps: DataFrame, covered_only: bool = True) -> DataFrame:
+    """Profile fields and what follows from them row by row. ``covered_only`` keeps applications with a
+    profile; otherwise all are kept, those without one with NULL fields."""
     p = profiled(apps) if covered_only else apps.select("application_number", "name_contract_type", "target",
                                                          "profile.*")
-    p = (p.withColumn("contract_code", map_values("name_contract_type", CONTRACT_CODES))
-         .withColumn("fast_loan", safe_div("amount_annuity", "amount_credit"))
-         .withColumn("member_inc", safe_div("total_salary", "family_size"))
-         .withColumn("stab_salary", F.col("total_salary") * F.col("days_on_last_job"))
-         .withColumn("summ_to_age", safe_div("amount_credit", "age"))
-         .withColumn("age_cat", F.floor(F.col("age") / 731).cast("long"))
-         .withColumn("status", cross_category("gender", "family_status")))
-    p = enc.factorize(p, "status", "application_number", "status_code")
-    p = enc.group_signal_ratio(p, SIGNAL_KEYS, "total_salary")
+    return (p.withColumn("contract_code", map_values("name_contract_type", CONTRACT_CODES))
+            .withColumn("fast_loan", safe_div("amount_annuity", "amount_credit"))
+            .withColumn("member_inc", safe_div("total_salary", "family_size"))
+            .withColumn("stab_salary", F.col("total_salary") * F.col("days_on_last_job"))
+            .withColumn("summ_to_age", safe_div("amount_credit", "age"))
+            .withColumn("age_cat", F.floor(F.col("age") / 731).cast("long"))
+            .withColumn("status", cross_category("gender", "family_status")))
+
+
+def profile_encodings(train: DataFrame, folds: int = 0) -> DataFrame:
+    """Level encodings of ``train`` (``profile_columns`` of training rows), for each of its ``folds`` too."""
+    return level_encodings(level_sums(train, list(PROFILE_ENCODINGS), "target", "total_salary", "application_number", folds))
+
+
+def encoded_profiles(rows: DataFrame, train: DataFrame, encodings: DataFrame, held: int = NONE_HELD) -> DataFrame:
+    """``rows`` (``profile_columns``) with the encodings fitted outside the fold ``held``, constant fills and
+    the medians of ``train``."""
+    p = encode_levels(rows, encodings, PROFILE_ENCODINGS, held)
     p = enc.fill_constant(p, {"own_car_age": 50.0, "amt_req_credit_bureau_qrt": 0.0})
-    p = enc.median_impute(train, p, [c for c in IMPUTED if c != "own_car_age"])
-    p = enc.mean_target_encode(train, p, CATEGORIES + ("gender",), "target")
-    return p.drop("profile")
+    return enc.median_impute(train, p, [c for c in IMPUTED if c != "own_car_age"])
+
+
+def profile_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide per-application profile table: ratios, contract code, cross category and its
+    first-appearance code, group signal ratios, constant and median fills, encodings; whatever is fitted
+    comes from the training applications."""
+    rows = profile_columns(_apps(spark, folder))
+    return encoded_profiles(rows, training(rows), profile_encodings(training(rows)))
 
