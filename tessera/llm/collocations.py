@@ -37,6 +37,7 @@ BREAKS = b".,;:!?" + bytes(range(0x0A, 0x0E))
 BETWEEN = BREAKS + b" \t"
 NO_LANGUAGE = "und"
 GAP = np.uint64(0)
+TOGETHER = 1 << 20
 
 
 class Limits(NamedTuple):
@@ -107,8 +108,19 @@ class Joined(NamedTuple):
         return self.row.to_numpy()[self.text[at]]
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[Joined]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``TOGETHER`` places, a longer text alone."""
     for batch in batches:
+        ends = batch.column(1).offsets.to_numpy()
+        first = 0
+        while first < len(batch):
+            last = max(int(np.searchsorted(ends, ends[first] + TOGETHER, "right")) - 1, first + 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[Joined]:
+    for batch in _slices(batches):
         lists = batch.column(1)
         ids = lists.flatten().to_numpy().view(np.uint64)
         text = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))

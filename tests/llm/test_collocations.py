@@ -7,8 +7,10 @@ import re
 from collections import Counter
 
 import plain
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tessera.llm import collocations as collocation_mining
 from tessera.llm.collocations import NO_LANGUAGE, Limits, collocations, document_collocations, scored
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -42,6 +44,15 @@ def odd_rows():
     return rows + rows[:5] + [("en", t if len(t or "") < 80_000 else t[:80_000]) for t in plain.TEXTS] + [("de", "one two"), (None, None), ("", "new york " * 30)]
 
 
+def test_slices_hold_every_text_once(monkeypatch):
+    monkeypatch.setattr(collocation_mining, "TOGETHER", 10)
+    lists = [list(range(n)) for n in (3, 7, 0, 25, 1, 9, 2, 0)]
+    batch = pa.RecordBatch.from_pydict({"row": range(8), "ids": pa.array(lists, pa.list_(pa.int64()))}).slice(1)
+    parts = list(collocation_mining._slices([batch, batch.slice(0, 0)]))
+    assert [x for part in parts for x in part.column("ids").to_pylist()] == lists[1:]
+    assert len(parts) == 4
+
+
 def test_phrases_match_plain_count(spark):
     rows = odd_rows()
     docs = spark.createDataFrame([(*r, "x") for r in rows], "lang string, text string, id string").repartition(5)
