@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import scratch_dir
 
 BLANKS = r"[\x20\x09-\x0D]+"
 BROADCAST_ROWS = 100_000
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -71,10 +73,31 @@ def stored(table: DataFrame) -> DataFrame:
     that are joined round after round. A lost executor costs no more than a reread."""
     spark = table.sparkSession
     path = scratch_dir(spark, "table")
+    passing = _passing.get()
+    if passing is not None:
+        passing.append(path)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
+def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``build()``, stored, without the tables that ``build`` stored on its way.
+
+    For work of many steps whose result is small: what the steps wrote is deleted."""
+    made: list[str] = []
+    outer = _passing.set(made)
+    try:
+        try:
+            table = build()
+        finally:
+            _passing.reset(outer)
+        return stored(table)
+    finally:
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def joinable(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``table`` made ready for a lookup join from a much larger side.
 

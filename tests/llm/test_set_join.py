@@ -54,7 +54,7 @@ def test_groups_match_all_pairs(spark, monkeypatch, width, percent, block):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups(enumerate(texts), width, percent)
 
 
-def test_every_similar_pair_shares_a_tile():
+def test_every_similar_pair_shares_enough_tiles():
     draw = np.random.default_rng(4)
     for size in [*range(1, 60), 200, 1000]:
         for percent in (80, 90):
@@ -68,7 +68,7 @@ def test_every_similar_pair_shares_a_tile():
                 sets = [np.unique(base), np.unique(other)]
                 first = np.cumsum([0, *map(len, sets)])
                 keys, text = set_join.bucket_keys(set_join.Sets(np.concatenate(sets), np.repeat([0, 1], np.diff(first)), first, np.arange(2)), percent)
-                assert removed == differ == 0 or np.intersect1d(keys[text == 0], keys[text == 1]).size, (size, percent, removed)
+                assert removed == differ == 0 or np.intersect1d(keys[text == 0], keys[text == 1]).size >= set_join.COMMON_TILES, (size, percent, removed)
 
 
 def test_one_document_of_each_group_stays(spark):
@@ -79,6 +79,23 @@ def test_one_document_of_each_group_stays(spark):
     assert keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_copies_are_removed_by_row(spark):
+    text, other = "a b c d e f g h", "q r s t u v w x"
+    rows = [(1, text, "x"), (2, text, "x"), (2, other, "x"), (3, other + " y", "x"), (4, "i j k l m", "x"), (4, "i j k l m", "x"),
+            (None, text, "x"), (None, "n o p q r", "x"), (None, "n o p q r", "x"), (5, None, "x"), (5, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy string")
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [rows[0], rows[2], rows[4], rows[7], rows[9], rows[10]], key=str)
+
+
+def test_near_copy_without_an_id_is_linked(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(3, text), (None, text + " end"), (8, "end " + text + " end")], "doc_id long, text string")
+    assert [r["component_id"] for r in similar_groups(docs, Similarity(3, 90)).collect()] == [3, 3, 3]
+
+
 def test_query_on_repeated_and_null_ids(spark, tmp_path):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (7, text), (9, None)], "doc_id long, text string")
