@@ -13,6 +13,7 @@ from tessera.operators.stats import exact_medians
 from tessera.operators.maintenance import load_text
 from tessera.plans import auction, sequences
 from tessera.plans.credit_models import mixed_scores
+from tessera.operators.cleaning import clean_listings
 from tessera.plans.housing_models import FEATURES, build_listing_features
 from tessera.sources.files import read_csv, write_csv
 from tessera.sources.tables import read_table
@@ -115,6 +116,13 @@ def test_scored_listings_do_not_change_what_is_fitted(spark):
     assert len(FEATURES) == len(set(FEATURES)) == 29 and some and all(every[i] == r for i, r in some.items())
 
 
+def test_repairs_hold_fitted_values_instead_of_plans(spark, capsys):
+    listings = read_table(spark, data_dir("sf0.001"), "listings")
+    clean_listings(listings.filter("price is not null"), listings).explain(True)
+    plan = capsys.readouterr().out
+    assert "kitchen_flag" in plan and "subquery" not in plan.lower()
+
+
 def test_numbering_keeps_large_keys_beside_nulls(spark):
     big = (1 << 60) + 1
     rows = [(k, i) for i in range(3000) for k in (None, big, big + 1)]
