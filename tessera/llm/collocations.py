@@ -9,6 +9,9 @@ is tried. Only frequent phrases can be parts of longer frequent ones, so nothing
 The semi-join uses a filter of bounded size. What it lets through by mistake is counted in the next
 step and falls below the limit there, so results are exact at any size of the vocabulary.
 
+Most phrases are rare, and grouping them costs more than all the rest. In large tables places are first
+counted by bucket, many phrases to each. A phrase in a bucket with too few places is rare itself and is not grouped.
+
 A phrase's score compares its count with what its two parts would give by chance, at the cut where
 that is least. A phrase that always stands inside one longer phrase is left to the longer one.
 
@@ -25,7 +28,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import bloom
@@ -38,6 +41,9 @@ BETWEEN = BREAKS + b" \t"
 NO_LANGUAGE = "und"
 GAP = np.uint64(0)
 TOGETHER = 1 << 20
+MANY_PLACES = 1 << 22
+MOST_BUCKETS = 1 << 26
+BLOCK = 1 << 16
 
 
 class Limits(NamedTuple):
@@ -61,11 +67,17 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``lang, word, id, n`` of every word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts = []
             for words, ids, names in _words(batch):
                 found, at, n = np.unique(ids, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_pydict({
+                parts.append(pa.table({
                     "lang": names.take(pa.array(words.text[at])).cast(pa.string()), "word": strings_at(words.data, words.start[at], words.end[at]),
-                    "id": found.view(np.int64), "n": n})
+                    "id": found.view(np.int64), "n": n}))
+            if parts:  # one row for a word of many parts
+                rows = pa.concat_tables(parts)
+                _, at, same = np.unique(rows["id"].to_numpy(), return_index=True, return_inverse=True)
+                n = np.bincount(same, rows["n"].to_numpy()).astype(np.int64)
+                yield from rows.take(pa.array(at)).set_column(3, "n", pa.array(n)).combine_chunks().to_batches()
     rows = docs.select("lang", "text").mapInArrow(count, "lang string, word string, id long, n long")
     return stored(rows.groupBy("lang", "word", "id").agg(F.sum("n").alias("n")))
 
@@ -130,13 +142,48 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[Joined]:
         yield Joined(ids, longer, text, batch.column(0))
 
 
-def count_longer(places: DataFrame) -> DataFrame:
-    """``id, n, row`` of every phrase one word longer than those of ``places``; ``row`` is the first to hold it."""
+def _bucket(ids: np.ndarray, buckets: int) -> np.ndarray:
+    return (ids >> np.uint64(65 - buckets.bit_length())).astype(np.int64)
+
+
+def full_buckets(places: DataFrame, n_places: int, count: int) -> np.ndarray:
+    """For each bucket of phrases one word longer than those of ``places``, whether it has ``count`` places or more.
+
+    Counters stop at 255, which is taken as enough for any ``count``."""
+    buckets = min(max(1 << (4 * n_places // count).bit_length(), BLOCK), MOST_BUCKETS)
+    enough = min(count, 255)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(buckets, np.uint8)
+        for j in _joined(batches):
+            found, n = np.unique(_bucket(j.longer[j.longer != GAP], buckets), return_counts=True)
+            seen[found] = np.minimum(seen[found] + n, 255)
+        for block, counts in enumerate(seen.reshape(-1, BLOCK)):
+            if counts.any():
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [counts.tobytes()]})
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.zeros(BLOCK, np.int64)
+        for counts in rows.column("counts"):
+            total += np.frombuffer(counts.as_buffer(), np.uint8)
+        return pa.table({"block": rows.column("block")[:1], "full": [np.packbits(total >= enough).tobytes()]})
+    full = np.zeros((buckets // BLOCK, BLOCK // 8), np.uint8)
+    for block, bits in places.mapInArrow(tally, "block int, counts binary").groupBy("block").applyInArrow(add, "block int, full binary").collect():
+        full[block] = np.frombuffer(bits, np.uint8)
+    return full.reshape(-1)
+
+
+def count_longer(places: DataFrame, full: Broadcast | None = None) -> DataFrame:
+    """``id, n, row`` of every phrase one word longer than those of ``places``; ``row`` is the first to hold it.
+    With ``full`` (see ``full_buckets``), only of phrases in full buckets."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for j in _joined(batches):
-            found, at, n = np.unique(j.longer, return_index=True, return_counts=True)
-            real = found != GAP
-            yield pa.RecordBatch.from_pydict({"id": found[real].view(np.int64), "n": n[real], "row": j.rows(at[real])})
+            at = np.flatnonzero(j.longer != GAP)
+            if full is not None:
+                bucket = _bucket(j.longer[at], 8 * len(full.value))
+                at = at[full.value[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 == 1]
+            found, first, n = np.unique(j.longer[at], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"id": found.view(np.int64), "n": n, "row": j.rows(at[first])})
     return places.mapInArrow(count, "id long, n long, row long").groupBy("id").agg(F.sum("n").alias("n"), F.min("row").alias("row"))
 
 
@@ -176,42 +223,53 @@ def _filter(phrases: DataFrame) -> Broadcast:
 
 
 def frequent_phrases(docs: DataFrame, words: DataFrame, limits: Limits) -> DataFrame:
-    """``lang, phrase, n_words, id, head, tail, n``: phrases of 1 to ``limits.words`` words, ``head`` and
-    ``tail`` the ids of those one word shorter that begin and end them."""
+    """``lang, phrase, n_words, id, head, tail, n, lefts, rights``: phrases of 1 to ``limits.words`` words, ``head``
+    and ``tail`` the ids of those one word shorter that begin and end them. ``lefts`` and ``rights`` are the counts
+    of the two parts at every cut; a phrase takes all but one of each from its head and tail."""
+    spark, none = docs.sparkSession, F.array().cast("array<long>")
     level = stored(words.filter(F.col("n") >= limits.count).select(
         "lang", F.col("word").alias("phrase"), F.lit(1).alias("n_words"), "id", F.lit(None).cast("long").alias("head"),
-        F.lit(None).cast("long").alias("tail"), "n"))
+        F.lit(None).cast("long").alias("tail"), "n", none.alias("lefts"), none.alias("rights")))
     phrases, places = level, stored(word_places(docs, _filter(level)))
     for n_words in range(2, limits.words + 1):
-        counts = stored(count_longer(places).filter(F.col("n") >= limits.count))
-        heads = level.select(F.col("id").alias("head"), "lang", F.col("phrase").alias("start"))
-        tails = level.select(F.col("id").alias("tail"), F.substring_index("phrase", " ", -1).alias("last"))
+        n_places = level.agg(F.sum("n")).first()[0] or 0
+        full = spark.sparkContext.broadcast(full_buckets(places, n_places, limits.count)) if n_places > MANY_PLACES else None
+        counts = stored(count_longer(places, full).filter(F.col("n") >= limits.count))
+        heads = level.select(F.col("id").alias("head"), "lang", F.col("phrase").alias("start"), F.array_append("lefts", F.col("n")).alias("lefts"))
+        tails = level.select(F.col("id").alias("tail"), F.substring_index("phrase", " ", -1).alias("last"), F.array_prepend("rights", F.col("n")).alias("rights"))
         level = stored(parts(places, counts).join(counts, "id").join(heads, "head").join(tails, "tail").select(
-            "lang", F.concat_ws(" ", "start", "last").alias("phrase"), F.lit(n_words).alias("n_words"), "id", "head", "tail", "n"))
+            "lang", F.concat_ws(" ", "start", "last").alias("phrase"), F.lit(n_words).alias("n_words"), "id", "head", "tail", "n", "lefts", "rights"))
         phrases = phrases.union(level)
         if n_words < limits.words:
             places = stored(longer_places(places, _filter(counts)))
     return phrases
 
 
-def _exact(value: str) -> Column:
-    return F.col(value).cast("decimal(18,0)")
+def with_parts(phrases: DataFrame) -> DataFrame:
+    """``phrases`` with the counts of their parts, ``lefts`` and ``rights``, looked up among them."""
+    part = lambda name: phrases.select("lang", F.col("phrase").alias(f"{name}_part"), F.col("n").alias(name))
+    words = F.split("phrase", " ")
+    cuts = phrases.filter("n_words > 1").select("*", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)).alias("cut"))
+    cuts = cuts.withColumns({"l_part": F.array_join(F.slice(words, F.lit(1), F.col("cut")), " "),
+                             "r_part": F.array_join(F.slice(words, F.col("cut") + 1, F.size(words)), " ")})
+    cuts = cuts.join(part("l"), ["lang", "l_part"]).join(part("r"), ["lang", "r_part"])
+    in_order = F.array_sort(F.collect_list(F.struct("cut", "l", "r")))
+    return cuts.groupBy(*phrases.columns).agg(in_order["l"].alias("lefts"), in_order["r"].alias("rights"))
 
 
 def scored(phrases: DataFrame, totals: DataFrame) -> DataFrame:
     """``lang, phrase, id, a, l, r, n, score`` of phrases of two or more words at their lowest cut.
 
     Products of four counts are taken as decimals of up to 36 digits."""
-    part = lambda name: phrases.select("lang", F.col("phrase").alias(f"{name}_part"), F.col("n").alias(name))
-    words = F.split("phrase", " ")
-    cuts = phrases.filter("n_words > 1").select("lang", "phrase", "id", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)).alias("cut"))
-    cuts = cuts.withColumns({"l_part": F.array_join(F.slice(words, F.lit(1), F.col("cut")), " "),
-                             "r_part": F.array_join(F.slice(words, F.col("cut") + 1, F.size(words)), " ")})
-    cuts = cuts.join(part("l"), ["lang", "l_part"]).join(part("r"), ["lang", "r_part"]).join(totals, "lang")
-    cuts = cuts.withColumn("above", _exact("a") * 1000 * _exact("n")).withColumn("below", _exact("l") * _exact("r"))
-    cuts = cuts.withColumn("score", F.expr("above div below"))
-    lowest = cuts.groupBy("lang", "phrase", "id", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("low"))
-    return lowest.select("lang", "phrase", "id", "a", "low.l", "low.r", "n", "low.score")
+    if "lefts" not in phrases.columns:
+        phrases = with_parts(phrases)
+    exact = lambda value: f"cast({value} AS decimal(18,0))"
+    cuts = phrases.filter("n_words > 1").withColumnRenamed("n", "a").join(F.broadcast(totals), "lang")
+    cuts = cuts.withColumn("above", F.expr(f"{exact('a')} * 1000 * {exact('n')}"))
+    lowest = F.expr(f"""array_min(transform(lefts, (l, i) -> named_struct(
+        'score', above div ({exact('l')} * {exact('rights[i]')}), 'cut', i, 'l', l, 'r', rights[i])))""")
+    # Unpacked by inline, which computes the cuts once; as a column they would be computed again for every field.
+    return cuts.select("lang", "phrase", "id", "a", "n", F.inline(F.array(lowest))).select("lang", "phrase", "id", "a", "l", "r", "n", "score")
 
 
 def collocations(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
