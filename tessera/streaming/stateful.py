@@ -9,7 +9,7 @@ at or before the key's last processed position are dropped (and counted where as
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.operators.sequences import CONTEXT_RESET, EOS, is_command, length_bucket, token_count
 
+
+def _arrays(batches: Iterator[pd.DataFrame], names: Sequence[str]) -> dict[str, np.ndarray]:
+    """The columns of all batches of a key."""
+    parts = [[batch[name].to_numpy() for name in names] for batch in batches]
+    return {name: values[0] if len(values) == 1 else np.concatenate(values) for name, values in zip(names, zip(*parts))}
+
+
 # --- bids -----------------------------------------------------------------------------
 
 _BID_OUT = T.StructType([
@@ -31,16 +38,16 @@ _BID_STATE = T.StructType([T.StructField("max_ok_cents", T.LongType()), T.Struct
 
 def _judge_bids(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     max_ok, last_id = (state.get if state.exists else (None, None))
-    pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("id").sort_values("id")
+    # Plain arrays: most lots have a few new bids, and table operations would cost far more than judging those.
+    new = _arrays(batches, ("id", "item_id", "who_try_to_buy", "bid_cents", "created_at", "active", "known", "eligible"))
+    at = np.unique(new["id"], return_index=True)[1]
     if last_id is not None:
-        pdf = pdf[pdf["id"] > last_id]
-    pdf = pdf.reset_index(drop=True)
-    if pdf.empty:
+        at = at[new["id"][at] > last_id]
+    if not len(at):
         return
-    bid = pdf["bid_cents"].to_numpy(dtype="int64")
-    eligible = pdf["eligible"].to_numpy(dtype=bool)
-    closed = ~pdf["active"].to_numpy(dtype=bool)
-    unknown = ~pdf["known"].to_numpy(dtype=bool)
+    new = {name: values[at] for name, values in new.items()}
+    bid = new["bid_cents"].astype("int64")
+    eligible, closed, unknown = new["eligible"].astype(bool), ~new["active"].astype(bool), ~new["known"].astype(bool)
     floor = np.iinfo("int64").min if max_ok is None else max_ok
     masked = np.where(eligible, bid, np.iinfo("int64").min)
     prior = np.maximum(np.concatenate([[floor], np.maximum.accumulate(masked)[:-1]]), floor)
@@ -50,9 +57,9 @@ def _judge_bids(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
                       np.where(invalid, "invalid value of bid", "ok")))
     ok_bids = bid[status == "ok"]
     new_max = max_ok if len(ok_bids) == 0 else int(max(ok_bids.max(), floor))
-    state.update((new_max, int(pdf["id"].max())))
-    yield pd.DataFrame({"id": pdf["id"], "item_id": pdf["item_id"], "who_try_to_buy": pdf["who_try_to_buy"],
-                        "bid_cents": bid, "created_at": pdf["created_at"], "status": status})
+    state.update((new_max, int(np.nanmax(new["id"]))))
+    yield pd.DataFrame({"id": new["id"], "item_id": new["item_id"], "who_try_to_buy": new["who_try_to_buy"],
+                        "bid_cents": bid, "created_at": new["created_at"], "status": status})
 
 
 def bid_intake_stream(attempts: DataFrame, lots: DataFrame, members: DataFrame) -> DataFrame:
