@@ -91,19 +91,23 @@ _JOURNAL_STATE = T.StructType([
     T.StructField("last_event", T.LongType()), T.StructField("dropped", T.LongType())])
 
 
+_NO_TIME = np.iinfo("int64").min  # how a missing time reads as a number
+
+
 def _journal_fn(no_detection: str, trigger: str, capture_prefix: str):
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             last_label, seq, triggers, last_ts, last_event, dropped = state.get
         else:
             last_label, seq, triggers, last_ts, last_event, dropped = None, 0, 0, None, None, 0
-        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates()
-        pdf = pdf.sort_values(["ts", "event_id", "event_type"], na_position="first").reset_index(drop=True)
+        new = _arrays(batches, ("ts", "event_id", "event_type"))
+        frames = {(None if ts == _NO_TIME else ts, None if event_id != event_id else event_id, label)
+                  for ts, event_id, label in zip(new["ts"].astype("datetime64[ns]").astype("int64").tolist(), new["event_id"].tolist(), new["event_type"].tolist())}
+        last_ts = None if last_ts is None else pd.Timestamp(last_ts).value
         rows = []
         newly_dropped = 0
-        for ts, event_id, label in zip(pdf["ts"], pdf["event_id"], pdf["event_type"]):
-            ts = None if pd.isna(ts) else pd.Timestamp(ts)
-            if last_ts is not None and ts is not None and (ts, event_id) <= (pd.Timestamp(last_ts), last_event):
+        for ts, event_id, label in sorted(frames, key=lambda frame: [(value is not None, value) for value in frame]):
+            if last_ts is not None and ts is not None and (ts < last_ts or ts == last_ts and None not in (event_id, last_event) and event_id <= last_event):
                 newly_dropped += 1
                 continue
             last_ts, last_event = ts, event_id
@@ -115,12 +119,12 @@ def _journal_fn(no_detection: str, trigger: str, capture_prefix: str):
                 if label == trigger:
                     triggers += 1
                     capture = f"{capture_prefix}{trigger}___{triggers}.png"
-                rows.append(("entry", key[0], seq, label, ts, capture, None))
+                rows.append(("entry", key[0], seq, label, None if ts is None else pd.Timestamp(ts), capture, None))
                 last_label = label
         if newly_dropped:
             dropped += newly_dropped
             rows.append(("dropped", key[0], None, None, None, None, dropped))
-        state.update((last_label, seq, triggers, last_ts, last_event, dropped))
+        state.update((last_label, seq, triggers, None if last_ts is None else pd.Timestamp(last_ts), last_event, dropped))
         if rows:
             yield pd.DataFrame(rows, columns=[f.name for f in _JOURNAL_OUT.fields])
 

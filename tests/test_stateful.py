@@ -45,3 +45,19 @@ def test_bids_of_small_lots_are_judged_as_one_by_one():
             for out in stateful._judge_bids((7,), iter(wave), state):
                 found += zip(out["id"], out["status"])
         assert found == expected
+
+
+def test_journal_of_short_sessions_counts_late_and_missing_times():
+    columns = ["user_id", "ts", "event_id", "event_type"]
+    at = lambda minute: pd.Timestamp(2024, 1, 1, 0, minute)
+    waves = [[(1, at(2), 5, "view"), (1, at(1), 4, "purchase"), (1, at(1), 4, "purchase")],
+             [(1, at(2), 5, "click"), (1, at(1), 9, "view"), (1, at(2), 6, None), (1, at(3), 1, "purchase")],
+             [(1, at(3), 1, "view"), (1, at(4), 0, "error"), (1, at(5), 0, "purchase"), (1, at(6), 0, "view")]]
+    run, state, found = stateful._journal_fn("error", "purchase", "palm_"), State(), []
+    for wave in waves:
+        for out in run((1,), iter([pd.DataFrame(wave, columns=columns)]), state):
+            found += [(r.kind, r.ts if r.kind == "entry" else r.dropped, r.capture) for r in out.itertuples()]
+    assert found == [
+        ("entry", at(1), "palm_purchase___1.png"), ("entry", at(2), None),
+        ("entry", at(3), "palm_purchase___2.png"), ("dropped", 2, None),
+        ("entry", at(6), None), ("dropped", 3, None)]
