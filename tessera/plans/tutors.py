@@ -60,7 +60,7 @@ def build_tutor_features(train: DataFrame, df: DataFrame) -> DataFrame:
         woe = enc.woe_table(train, CATEGORIES, "choose")
         for c in CATEGORIES:
             lk = woe.where(F.col("column_name") == c).select(F.col("level").alias("__lvl"), F.col("iv").alias("__iv"))
-            out = (out.join(lk, out[c].cast("string") == F.col("__lvl"), "left")
+            out = (out.join(F.broadcast(lk), out[c].cast("string") == F.col("__lvl"), "left")
                    .withColumn(f"{c}_woe", F.coalesce("__iv", F.lit(0.0))).drop("__lvl", "__iv"))
         logged = [*NUMERIC, *[f"{c}_{m}" for c in CATEGORIES for m in ("mean", "var", "woe")]]
         out = out.withColumns({c: F.log(F.col(c).cast("double") + F.lit(LOG_EPS)) for c in logged})
