@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
@@ -29,6 +28,7 @@ from tessera.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 MORE_KINDS = ("local_phone", "national_id", "name")
 LABELERS = ("form", "gazetteer", "context")
+TOGETHER = 256
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -182,24 +182,34 @@ def find(text: str | None, model: dict[int, float], least: float = 0.5) -> list[
     return base + [s for s, p in candidates(text or "", base) if model[p] >= least]
 
 
+def redacted(text: str | None, model: dict[int, float]) -> str | None:
+    """``text`` with every span of personal data replaced by its kind in angle brackets."""
+    if text is None:
+        return None
+    parts, done = [], 0
+    for kind, start, end in sorted(find(text, model), key=lambda s: (s.start, -s.end)):
+        if start >= done:
+            parts += [text[done:start], f"<{kind}>"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+def redacted_parts(batches: Iterator[pa.RecordBatch], model: dict[int, float]) -> Iterator[pa.RecordBatch]:
+    """The batches with their ``text`` redacted, ``TOGETHER`` rows at a time, so that a task never
+    holds the new texts of a whole batch beside the old ones."""
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        for first in range(0, len(batch), TOGETHER):
+            part = batch.slice(first, TOGETHER)
+            texts = pa.array((redacted(text.as_py(), model) for text in part.column(at)), batch.schema.field(at).type)
+            yield part.set_column(at, "text", texts)
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in angle brackets, as in
     ``<email>``, and ``n_chars``, where there is one, brought up to date."""
     model = train(pattern_counts(docs))
-
-    @F.pandas_udf(T.StringType())
-    def clean(texts):
-        def one(text):
-            if text is None:
-                return None
-            parts, done = [], 0
-            for kind, start, end in sorted(find(text, model), key=lambda s: (s.start, -s.end)):
-                if start >= done:
-                    parts += [text[done:start], f"<{kind}>"]
-                done = max(done, end)
-            return "".join([*parts, text[done:]])
-        return texts.map(one)
-    changed = docs.withColumn("text", clean("text"))
+    changed = docs.mapInArrow(lambda batches: redacted_parts(batches, model), docs.schema)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return changed

@@ -6,7 +6,9 @@ import re
 
 import numpy as np
 import plain
+import pyarrow as pa
 
+from tessera.llm import personal_data
 from tessera.llm.personal_data import document_personal_data, label_reliability, pattern_spans, redact
 
 # Made-up texts on the edges of the patterns.
@@ -72,3 +74,13 @@ def test_redaction(spark):
 
 def test_empty_table(spark, tmp_path):
     assert document_personal_data(spark, plain.saved(spark, plain.documents(spark).limit(0), tmp_path)).count() == 0
+
+
+def test_texts_are_redacted_a_few_at_a_time():
+    texts = [None if i % 7 == 0 else f"write to made-up{i}@example.com" for i in range(1000)]  # made up for the test
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1000), "text": texts, "lang": ["en"] * 1000})
+    parts = list(personal_data.redacted_parts(iter([batch, batch.slice(0, 0)]), personal_data.train({})))
+    assert max(map(len, parts)) <= personal_data.TOGETHER < len(batch)
+    whole = pa.Table.from_batches(parts, batch.schema)
+    assert whole["doc_id"].to_pylist() == list(range(1000))
+    assert whole["text"].to_pylist() == [None if text is None else "write to <email>" for text in texts]
