@@ -9,9 +9,6 @@ is tried. Only frequent phrases can be parts of longer frequent ones, so nothing
 The semi-join uses a filter of bounded size. What it lets through by mistake is counted in the next
 step and falls below the limit there, so results are exact at any size of the vocabulary.
 
-Most phrases are rare, and grouping them costs more than all the rest. In large tables places are first
-counted by bucket, many phrases to each. A phrase in a bucket with too few places is rare itself and is not grouped.
-
 A phrase's score compares its count with what its two parts would give by chance, at the cut where
 that is least. A phrase that always stands inside one longer phrase is left to the longer one.
 
@@ -41,9 +38,6 @@ BETWEEN = BREAKS + b" \t"
 NO_LANGUAGE = "und"
 GAP = np.uint64(0)
 TOGETHER = 1 << 20
-MANY_PLACES = 1 << 22
-MOST_BUCKETS = 1 << 26
-BLOCK = 1 << 16
 
 
 class Limits(NamedTuple):
@@ -142,46 +136,11 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[Joined]:
         yield Joined(ids, longer, text, batch.column(0))
 
 
-def _bucket(ids: np.ndarray, buckets: int) -> np.ndarray:
-    return (ids >> np.uint64(65 - buckets.bit_length())).astype(np.int64)
-
-
-def full_buckets(places: DataFrame, n_places: int, count: int) -> np.ndarray:
-    """For each bucket of phrases one word longer than those of ``places``, whether it has ``count`` places or more.
-
-    Counters stop at 255, which is taken as enough for any ``count``."""
-    buckets = min(max(1 << (4 * n_places // count).bit_length(), BLOCK), MOST_BUCKETS)
-    enough = min(count, 255)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(buckets, np.uint8)
-        for j in _joined(batches):
-            found, n = np.unique(_bucket(j.longer[j.longer != GAP], buckets), return_counts=True)
-            seen[found] = np.minimum(seen[found] + n, 255)
-        for block, counts in enumerate(seen.reshape(-1, BLOCK)):
-            if counts.any():
-                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [counts.tobytes()]})
-
-    def add(rows: pa.Table) -> pa.Table:
-        total = np.zeros(BLOCK, np.int64)
-        for counts in rows.column("counts"):
-            total += np.frombuffer(counts.as_buffer(), np.uint8)
-        return pa.table({"block": rows.column("block")[:1], "full": [np.packbits(total >= enough).tobytes()]})
-    full = np.zeros((buckets // BLOCK, BLOCK // 8), np.uint8)
-    for block, bits in places.mapInArrow(tally, "block int, counts binary").groupBy("block").applyInArrow(add, "block int, full binary").collect():
-        full[block] = np.frombuffer(bits, np.uint8)
-    return full.reshape(-1)
-
-
-def count_longer(places: DataFrame, full: Broadcast | None = None) -> DataFrame:
-    """``id, n, row`` of every phrase one word longer than those of ``places``; ``row`` is the first to hold it.
-    With ``full`` (see ``full_buckets``), only of phrases in full buckets."""
+def count_longer(places: DataFrame) -> DataFrame:
+    """``id, n, row`` of every phrase one word longer than those of ``places``; ``row`` is the first to hold it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for j in _joined(batches):
             at = np.flatnonzero(j.longer != GAP)
-            if full is not None:
-                bucket = _bucket(j.longer[at], 8 * len(full.value))
-                at = at[full.value[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1 == 1]
             found, first, n = np.unique(j.longer[at], return_index=True, return_counts=True)
             yield pa.RecordBatch.from_pydict({"id": found.view(np.int64), "n": n, "row": j.rows(at[first])})
     return places.mapInArrow(count, "id long, n long, row long").groupBy("id").agg(F.sum("n").alias("n"), F.min("row").alias("row"))
@@ -226,15 +185,13 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, limits: Limits) -> DataF
     """``lang, phrase, n_words, id, head, tail, n, lefts, rights``: phrases of 1 to ``limits.words`` words, ``head``
     and ``tail`` the ids of those one word shorter that begin and end them. ``lefts`` and ``rights`` are the counts
     of the two parts at every cut; a phrase takes all but one of each from its head and tail."""
-    spark, none = docs.sparkSession, F.array().cast("array<long>")
+    none = F.array().cast("array<long>")
     level = stored(words.filter(F.col("n") >= limits.count).select(
         "lang", F.col("word").alias("phrase"), F.lit(1).alias("n_words"), "id", F.lit(None).cast("long").alias("head"),
         F.lit(None).cast("long").alias("tail"), "n", none.alias("lefts"), none.alias("rights")))
     phrases, places = level, stored(word_places(docs, _filter(level)))
     for n_words in range(2, limits.words + 1):
-        n_places = level.agg(F.sum("n")).first()[0] or 0
-        full = spark.sparkContext.broadcast(full_buckets(places, n_places, limits.count)) if n_places > MANY_PLACES else None
-        counts = stored(count_longer(places, full).filter(F.col("n") >= limits.count))
+        counts = stored(count_longer(places).filter(F.col("n") >= limits.count))
         heads = level.select(F.col("id").alias("head"), "lang", F.col("phrase").alias("start"), F.array_append("lefts", F.col("n")).alias("lefts"))
         tails = level.select(F.col("id").alias("tail"), F.substring_index("phrase", " ", -1).alias("last"), F.array_prepend("rights", F.col("n")).alias("rights"))
         level = stored(parts(places, counts).join(counts, "id").join(heads, "head").join(tails, "tail").select(
